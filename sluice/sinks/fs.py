@@ -30,3 +30,13 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
         if st.isFile() and not name.startswith(("_", ".")):
             out.append(st.getPath().toString())
     return out
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file (overwriting one of the same name)."""
+    fs, p = _resolve(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
