@@ -51,3 +51,28 @@ STANDARD_ERRORS_SQL = (
     "CASE WHEN age IS NULL THEN ['age: error validation notNull'] ELSE []::VARCHAR[] END)"
 )
 STANDARD_PASS_SQL = "coalesce(office <> '' AND age IS NOT NULL, false)"
+
+# Reader and writer options for person records as semicolon-separated CSV:
+# a header line, '\N' for null so that '' stays an empty string, quotes
+# doubled inside quoted values, spaces kept, and quoted line breaks allowed.
+PERSON_CSV_OPTIONS = {
+    "header": True,
+    "sep": ";",
+    "nullValue": "\\N",
+    "escape": '"',
+    "multiLine": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+PERSON_FLAT_SCHEMA = (
+    "record_id bigint, batch_id bigint, name string, age bigint, office string, email string, "
+    "salary double, bonus double, status string"
+)
+
+# How sign-up lines are declared when read from landed JSON-lines files.
+SIGNUP_SCHEMA = "name string, age bigint, office string"
+SIGNUP_ADDRESS_SCHEMA = "name string, age bigint, office string, address struct<city:string,zip:string>"
+
+# Timestamps with microseconds and zone offset, for JSON that keeps them exact.
+MICROS_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
