@@ -40,3 +40,8 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _resolve(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
