@@ -16,7 +16,12 @@ malformed records:
   checks it before the first write.  CSV defaults to FAILFAST, which fails
   the same pass on the first bad record.
 * ``mode: DROPMALFORMED`` is respected: malformed records are dropped and do
-  not fail the source.
+  not fail the source.  Spark's file readers convert only the columns a
+  query uses, so which records count as malformed would depend on the
+  columns selected downstream.  To keep the result stable, JSON lines are
+  read as text and parsed with ``from_json`` against the whole declared
+  schema, and other text sources are parsed whole once (persisted) before
+  the malformed records are dropped.
 
 The checking pass parses every record, so the parsed source is persisted
 (memory, spilling to executor disk) and every output of the dataflow reads
@@ -71,6 +76,7 @@ class LoadedSource:
     needs_pass: bool = False
     persisted: bool = False
     options: dict[str, str] = field(default_factory=dict)
+    drop_malformed: bool = False
 
     def check(self) -> DataFrame:
         """Run the corrupt-record check and return the clean DataFrame.
@@ -81,7 +87,10 @@ class LoadedSource:
         if self.needs_pass:
             df = df.persist(StorageLevel.MEMORY_AND_DISK)
             self.persisted = True
-            if self.corrupt_col and self.corrupt_col in df.columns:
+            if self.drop_malformed:
+                df.count()  # parse every record once, against the whole schema
+                df = df.filter(F.col(f"`{self.corrupt_col}`").isNull())
+            elif self.corrupt_col and self.corrupt_col in df.columns:
                 bad = df.filter(F.col(f"`{self.corrupt_col}`").isNotNull()).count()
                 if bad:
                     df.unpersist()
@@ -115,6 +124,8 @@ def read_source(spark: SparkSession, source: Mapping[str, Any]) -> LoadedSource:
         mode = "FAILFAST"
     if schema is not None:
         struct = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+        if fmt in TEXT_FORMATS and mode == "DROPMALFORMED":
+            return _read_dropping_malformed(spark, source, fmt, struct, options, corrupt_col)
         if fmt in TEXT_FORMATS and mode in ("", "PERMISSIVE"):
             if corrupt_col not in struct.fieldNames():
                 struct = StructType(struct.fields + [StructField(corrupt_col, StringType(), True)])
@@ -128,3 +139,32 @@ def read_source(spark: SparkSession, source: Mapping[str, Any]) -> LoadedSource:
     if schema is None and fmt == "json" and mode != "DROPMALFORMED" and corrupt_col in df.columns:
         raise CorruptSourceError(f"source '{name}' has malformed records (column {corrupt_col})")
     return LoadedSource(name, df, fmt, corrupt_col if fmt in TEXT_FORMATS else None, needs_pass, options=options)
+
+
+def _read_dropping_malformed(
+    spark: SparkSession,
+    source: Mapping[str, Any],
+    fmt: str,
+    struct: StructType,
+    options: dict[str, str],
+    corrupt_col: str,
+) -> LoadedSource:
+    """Drop-malformed reading whose result does not depend on the columns a
+    query later selects (see the module notes)."""
+    name = source["name"]
+    with_corrupt = struct
+    if corrupt_col not in struct.fieldNames():
+        with_corrupt = StructType(struct.fields + [StructField(corrupt_col, StringType(), True)])
+    parse_opts = {k: v for k, v in options.items() if k.lower() != "mode"}
+    parse_opts["mode"] = "PERMISSIVE"
+    parse_opts["columnNameOfCorruptRecord"] = corrupt_col
+    multiline = (_option(options, "multiLine", "false") or "false").lower() == "true"
+    if fmt == "json" and not multiline:
+        text = spark.read.text(source["path"])
+        extra = [c for c in text.columns if c != "value"]  # columns from folder names
+        parsed = text.select(*extra, F.from_json("value", with_corrupt, parse_opts).alias("__j"))
+        kept = parsed.filter(F.col(f"__j.`{corrupt_col}`").isNull())
+        df = kept.select(*[F.col(f"__j.`{f.name}`").alias(f.name) for f in struct.fields], *extra)
+        return LoadedSource(name, df, fmt, None, False, options=options)
+    df = spark.read.format(fmt).schema(with_corrupt).options(**parse_opts).load(source["path"])
+    return LoadedSource(name, df, fmt, corrupt_col, True, options=options, drop_malformed=True)
