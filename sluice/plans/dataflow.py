@@ -216,6 +216,9 @@ class Dataflow:
                     raise SpecError(f"target '{t}' is written by two sinks")
                 seen_targets.add(t)
             if self._is_quarantine(s):
+                inp = str(s["input"])
+                if inp.endswith("_ko") and inp[: -len("_ko")] in self._aliases:
+                    self.resolve(inp[: -len("_ko")] + "_ok", "_ok")  # an ambiguous alias is refused
                 self.quarantine_sinks.append(s)
             else:
                 self.resolve(s["input"], "_ok")
