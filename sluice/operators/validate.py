@@ -27,9 +27,10 @@ other instead.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 import re
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import cached_property, reduce
 from typing import Any, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -41,6 +42,12 @@ from sluice.functions.catalog import Catalog, CatalogError, field_label, split_f
 DEFAULT_DT = "dt"
 DEFAULT_ERRORS = "arraycoderrorbyfield"
 
+log = logging.getLogger("sluice")
+
+# Above this many checks the generated code of one validation outgrows the
+# size HotSpot compiles to machine code (8000 bytes of bytecode per method).
+WIDE_VALIDATION = 64
+
 _WINDOWED = re.compile(r"\bover\s*\(", re.IGNORECASE)
 
 
@@ -60,8 +67,9 @@ class RuleCheck:
     def message(self) -> str:
         return f"{self.label}: error validation {self.rule}"
 
-    @property
+    @cached_property
     def verdict(self) -> Column:
+        """The parsed verdict, built once and shared by every output."""
         return F.expr(self.sql)
 
     @property
@@ -129,6 +137,8 @@ def plan_step(
                 raise ValidationError(
                     f"rule '{rule}' judges text and cannot take '{f}' of type {t.dataType.simpleString()}"
                 )
+    if len(checks) > WIDE_VALIDATION:
+        _warn_if_huge_methods_run_interpreted(df, len(checks))
     if checks:
         types = df.select(*[c.verdict for c in checks]).schema.fields
         for c, t in zip(checks, types):
@@ -137,6 +147,16 @@ def plan_step(
     return checks
 
 
+def _warn_if_huge_methods_run_interpreted(df: DataFrame, n: int) -> None:
+    limit = df.sparkSession.conf.get("spark.sql.codegen.hugeMethodLimit", "65535")
+    if int(limit) > 8000:
+        log.warning(
+            "validation with %d checks: set spark.sql.codegen.hugeMethodLimit=8000 so that Spark splits "
+            "its generated code into methods the JVM compiles (several times faster on HotSpot)",
+            n,
+        )
+
+
 def _all(cols: Sequence[Column]) -> Column:
     return reduce(lambda a, b: a & b, cols) if cols else F.lit(True)
 
