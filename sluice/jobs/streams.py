@@ -10,7 +10,7 @@ from sluice.streaming.ingest import latest_counts, read_stream, start_reject_cou
 from sluice.workspace import new_workdir, table
 
 # Landing batches loaded per run by batch_append_restart.
-BATCHES_PER_RUN = 8
+BATCHES_PER_RUN = 32
 
 
 def streaming_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:

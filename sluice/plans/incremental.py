@@ -87,8 +87,30 @@ class IncrementalLoad:
     def run_once(self, stop_before_commit: bool = False) -> list[int]:
         """Load the next group; returns its batch ids (empty when done)."""
         ids = [r["batch_id"] for r in self.pending().limit(self.group_size).collect()]
-        if not ids:
-            return []
+        if ids:
+            self._load(ids, stop_before_commit)
+        return ids
+
+    def run(self, max_groups: int | None = None) -> int:
+        """Load groups until nothing is pending (or ``max_groups`` ran).
+
+        Pending batches are listed once per block of groups rather than once
+        per group; only the ids of one block reach the Spark driver."""
+        n = 0
+        block = self.group_size * 16
+        while max_groups is None or n < max_groups:
+            ids = [r["batch_id"] for r in self.pending().limit(block).collect()]
+            if not ids:
+                break
+            for i in range(0, len(ids), self.group_size):
+                if max_groups is not None and n >= max_groups:
+                    break
+                self._load(ids[i : i + self.group_size])
+                n += 1
+        return n
+
+    def _load(self, ids: list[int], stop_before_commit: bool = False) -> None:
+        """Validate and append one group, then commit it."""
         run_id = uuid.uuid4().hex
         run_ts = _dt.datetime.now(_dt.timezone.utc)
         rows = self.records.filter(F.col("batch_id").isin(ids))
@@ -102,16 +124,6 @@ class IncrementalLoad:
             raise StopBeforeCommit(f"stopped before committing batches {ids}")
         commit = self.spark.createDataFrame([(run_id, int(i), run_ts) for i in ids], COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").json(f"{self.out_dir}/{COMMITS}")
-        return ids
-
-    def run(self, max_groups: int | None = None) -> int:
-        """Load groups until nothing is pending (or ``max_groups`` ran)."""
-        n = 0
-        while max_groups is None or n < max_groups:
-            if not self.run_once():
-                break
-            n += 1
-        return n
 
     # -- results ------------------------------------------------------------
     def committed(self, name: str) -> DataFrame:
