@@ -3,12 +3,15 @@
 Outputs that a job writes and reads back go under the shared folder the
 cluster names in ``spark.checkpoint.dir``: every executor and the Spark
 driver see it, so a lost executor's work can be recomputed and written
-again.  A job never falls back to a machine-local temporary folder.
+again.  On a cluster a job never falls back to a machine-local temporary
+folder; only a ``local[...]`` session, where driver and executors share one
+machine, gets a fresh temporary folder when the setting is missing.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +33,10 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise WorkspaceError("set spark.checkpoint.dir to a folder shared by the cluster")
+        if not spark.sparkContext.master.startswith("local"):
+            raise WorkspaceError("set spark.checkpoint.dir to a folder shared by the cluster")
+        root = tempfile.mkdtemp(prefix="sluice-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 

@@ -207,3 +207,53 @@ def test_one_run_timestamp_for_both_outputs(spark, scratch):
     ok = {r[0] for r in spark.read.parquet(f"{scratch}/ok/raw-ok.parquet").select("dt").collect()}
     ko = {r[0] for r in spark.read.parquet(f"{scratch}/ko/raw-ko.parquet").select("dt").collect()}
     assert len(ok | ko) == 1
+
+
+def test_validations_run_before_derivations_whatever_the_declared_order(spark, scratch):
+    src = _write_lines(f"{scratch}/in", GOLDEN)
+    flow = _flow(src, scratch, fmt="PARQUET")
+    flow["transformations"].reverse()
+    assert run_flow(spark, flow).status == "OK"
+    ok = spark.read.parquet(f"{scratch}/ok/raw-ok.parquet")
+    assert ok.count() == 1 and "dt" in ok.columns
+    assert "dt" in spark.read.parquet(f"{scratch}/ko/raw-ko.parquet").columns
+
+
+def test_field_missing_from_every_row_is_an_error_not_a_failure(spark, scratch):
+    src = _write_lines(f"{scratch}/in", GOLDEN)
+    flow = _flow(src, f"{scratch}/out")
+    flow["transformations"][0]["params"]["validations"] = [{"field": "salary", "validations": ["notNull"]}]
+    result = run_flow(spark, flow)
+    assert result.status == "ERROR"
+    assert not fs.exists(spark, f"{scratch}/out")
+
+
+def test_step_without_rules_accepts_every_row(spark, scratch):
+    src = _write_lines(f"{scratch}/in", GOLDEN)
+    flow = _flow(src, scratch, fmt="PARQUET")
+    flow["transformations"][0]["params"]["validations"] = []
+    result = run_flow(spark, flow)
+    assert result.status == "OK"
+    assert (result.accepted_rows, result.rejected_rows) == (3, 0)
+
+
+def test_malformed_csv_fails_before_any_write(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    # A row with a value that is not a number, made up for the test.
+    with open(f"{scratch}/in/people.csv", "w") as f:
+        f.write("name;age;office\nann;31;RIO\nbob;not-a-number;RIO\n")
+    flow = _flow(f"{scratch}/in", f"{scratch}/out", src_format="CSV", schema="name string, age bigint, office string", options={"header": True, "sep": ";"})
+    result = run_flow(spark, flow)
+    assert result.status == "ERROR"
+    assert not fs.exists(spark, f"{scratch}/out")
+    ok_flow = _flow(f"{scratch}/in", f"{scratch}/out2", src_format="CSV", schema="name string, age bigint, office string", options={"header": True, "sep": ";", "mode": "DROPMALFORMED"})
+    result = run_flow(spark, ok_flow)
+    assert result.status == "OK" and result.accepted_rows == 1
+
+
+def test_sources_given_as_dataframes(spark, scratch):
+    people = spark.createDataFrame([(1, 30, "HQ"), (2, None, "")], "id bigint, age bigint, office string")
+    flow = _flow("unused", scratch, fmt="PARQUET")
+    flow["sources"] = [{"name": "person_inputs"}]
+    result = run_flow(spark, flow, sources={"person_inputs": people})
+    assert (result.accepted_rows, result.rejected_rows) == (1, 1)
