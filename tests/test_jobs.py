@@ -6,9 +6,9 @@ import os
 import pytest
 
 from oracle import assert_same
-from sluice.jobs import derivations, flows, reports, rules, sinks, streams
+from sluice.jobs import derivations, flows, lookups, reports, rules, sinks, streams
 
-MODULES = [rules, derivations, reports, flows, sinks, streams]
+MODULES = [rules, derivations, reports, flows, sinks, streams, lookups]
 
 
 def _jobs_with_sql():
