@@ -3,9 +3,14 @@
 Every report is one grouped aggregation.  Spark aggregates each input
 partition before the shuffle (partial aggregation), so a key holding a large
 share of the rows, such as one office code or one landing batch, sends one
-row per partition across the network, not all of its rows.  Approximate
-distinct counts use HyperLogLog sketches (``hll_sketch_agg``), which merge in
-the same way and use fixed memory per group.
+row per partition across the network, not all of its rows.
+
+Approximate distinct counts use HyperLogLog sketches (``hll_sketch_agg``),
+which have a fixed size per group but are far larger than a count.  One
+sketch per input partition sent to a single task would not scale to many
+thousands of partitions, so sketches are merged in two levels: first within
+``SKETCH_FANIN`` buckets keyed by the (deterministic) input partition id,
+then the bucket sketches are merged per group with ``hll_union_agg``.
 """
 
 from __future__ import annotations
@@ -28,10 +33,13 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-# log2 of the number of HyperLogLog buckets.  2^14 buckets give a relative
-# standard error near 0.8%, so estimates stay within 5% of the exact count
-# essentially always, for about 16 KB of sketch per group.
-SKETCH_LG_K = 14
+# log2 of the number of HyperLogLog registers.  2^12 registers give a
+# relative standard error near 1.6%, so an estimate is within 5% of the
+# exact count with well over 95% confidence, for about 4 KB per sketch.
+SKETCH_LG_K = 12
+
+# Buckets of the first merge level of sketches.
+SKETCH_FANIN = 512
 
 
 def _sketch_input(col: Column, dtype: DataType) -> Column:
@@ -55,10 +63,18 @@ def _sketch_input(col: Column, dtype: DataType) -> Column:
     return F.concat(F.lit("s"), col.cast("string"))
 
 
-def approx_distinct(col: Column, dtype: DataType, lg_k: int = SKETCH_LG_K) -> Column:
-    """Approximate number of distinct non-NULL values, as a double."""
-    sketch = F.hll_sketch_agg(_sketch_input(col, dtype), lg_k)
-    return F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double")
+def sketch(col: Column, dtype: DataType, lg_k: int = SKETCH_LG_K) -> Column:
+    """Aggregate: a HyperLogLog sketch of the distinct non-NULL values."""
+    return F.hll_sketch_agg(_sketch_input(col, dtype), lg_k)
+
+
+def merged_estimate(sketch_col: Column) -> Column:
+    """Aggregate: merge sketches and estimate the distinct count (a double)."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_union_agg(sketch_col)), F.lit(0)).cast("double")
+
+
+def _bucket() -> Column:
+    return (F.spark_partition_id() % SKETCH_FANIN).alias("__bucket")
 
 
 def _rate(num: Column, den: Column) -> Column:
@@ -111,13 +127,12 @@ def message_counts(
 def approx_distinct_by_message(rejected: DataFrame, id_col: str, errors_col: str, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Per message: exact rejected row count and approximate distinct ids."""
     id_type = rejected.schema[id_col].dataType
-    return (
-        rejected.select(F.col(id_col).alias("__id"), F.explode(errors_col).alias("message"))
-        .groupBy("message")
-        .agg(
-            F.count(F.lit(1)).alias("rejected_rows"),
-            approx_distinct(F.col("__id"), id_type, lg_k).alias("distinct_records_approx"),
-        )
+    exploded = rejected.select(_bucket(), F.col(id_col).alias("__id"), F.explode(errors_col).alias("message"))
+    partial = exploded.groupBy("message", "__bucket").agg(
+        F.count(F.lit(1)).alias("__n"), sketch(F.col("__id"), id_type, lg_k).alias("__s")
+    )
+    return partial.groupBy("message").agg(
+        F.sum("__n").alias("rejected_rows"), merged_estimate(F.col("__s")).alias("distinct_records_approx")
     )
 
 
@@ -125,19 +140,23 @@ def column_profile(df: DataFrame, columns: Sequence[str], lg_k: int = SKETCH_LG_
     """One row per column: rows, NULLs, empty strings (NULL for non-string
     columns) and approximate distinct non-NULL values, from one pass."""
     types = dict((f.name, f.dataType) for f in df.schema.fields)
-    aggs = [F.count(F.lit(1)).alias("__rows")]
+    first = [F.count(F.lit(1)).alias("__rows")]
+    second = [F.sum("__rows").alias("__rows")]
     for i, c in enumerate(columns):
         col = F.col(f"`{c}`")
-        aggs.append(F.sum(col.isNull().cast("long")).alias(f"__n{i}"))
+        first.append(F.sum(col.isNull().cast("long")).alias(f"__n{i}"))
+        second.append(F.sum(f"__n{i}").alias(f"__n{i}"))
         if isinstance(types[c], StringType):
-            aggs.append(F.sum((col == "").cast("long")).alias(f"__e{i}"))
+            first.append(F.sum((col == "").cast("long")).alias(f"__e{i}"))
+            second.append(F.sum(f"__e{i}").alias(f"__e{i}"))
         else:
-            aggs.append(F.lit(None).cast("long").alias(f"__e{i}"))
-        aggs.append(approx_distinct(col, types[c], lg_k).alias(f"__d{i}"))
-    wide = df.agg(*aggs)
+            second.append(F.lit(None).cast("long").alias(f"__e{i}"))
+        first.append(sketch(col, types[c], lg_k).alias(f"__s{i}"))
+        second.append(merged_estimate(F.col(f"__s{i}")).alias(f"__d{i}"))
+    wide = df.groupBy(_bucket()).agg(*first).agg(*second)
     entries = ", ".join(
         f"'{c}', __rows, coalesce(__n{i}, 0L), __e{i}, __d{i}" for i, c in enumerate(columns)
     )
     return wide.selectExpr(
         f"stack({len(columns)}, {entries}) AS (column_name, rows, null_count, empty_count, distinct_approx)"
-    )
+    ).withColumn("rows", F.coalesce("rows", F.lit(0)).cast("long"))
