@@ -217,9 +217,8 @@ class Validation:
         (NULL when accepted) and its messages (empty when accepted)."""
         if self.windowed and len(self.steps) > 1:
             return self._annotated_chained(failed_col, errors_col)
-        failed = self._failed_step()
-        with_step = self.df.withColumn(failed_col, failed.cast("int"))
-        return with_step.withColumn(errors_col, self._errors(F.col(failed_col)))
+        failed = self._failed_step().cast("int")
+        return self.df.select("*", failed.alias(failed_col), self._errors(failed).alias(errors_col))
 
     def _annotated_chained(self, failed_col: str, errors_col: str) -> DataFrame:
         current = self.df
@@ -262,11 +261,14 @@ class Validation:
                 f"input already has column(s) {clash}; rename the quarantine's audit columns"
             )
         ts = run_ts if isinstance(run_ts, Column) else (F.lit(run_ts) if run_ts is not None else F.current_timestamp())
-        cols = list(self.df.columns)
-        marked = self.annotated("__failed", "__errors")
-        return marked.filter(F.col("__failed").isNotNull()).select(
-            *[F.col(f"`{c}`") for c in cols], ts.alias(dt_col), F.col("__errors").alias(errors_col)
-        )
+        cols = [F.col(f"`{c}`") for c in self.df.columns]
+        if self.windowed:
+            marked = self.annotated("__failed", "__errors")
+            return marked.filter(F.col("__failed").isNotNull()).select(
+                *cols, ts.alias(dt_col), F.col("__errors").alias(errors_col)
+            )
+        failed = self._failed_step()
+        return self.df.filter(failed.isNotNull()).select(*cols, ts.alias(dt_col), self._errors(failed).alias(errors_col))
 
     def outcomes(self, outcome_col: str = "outcome", failed_col: str = "failed_step", errors_col: str = "errors") -> DataFrame:
         """Every input row with 'ok' or 'ko', the rejecting step and the

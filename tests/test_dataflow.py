@@ -257,3 +257,16 @@ def test_sources_given_as_dataframes(spark, scratch):
     flow["sources"] = [{"name": "person_inputs"}]
     result = run_flow(spark, flow, sources={"person_inputs": people})
     assert (result.accepted_rows, result.rejected_rows) == (1, 1)
+
+
+def test_command_line_runs_a_spec_file(spark, scratch, capsys):
+    from sluice.cli import main
+
+    src = _write_lines(f"{scratch}/in", GOLDEN)
+    spec = {"dataflows": [_flow(src, f"{scratch}/a", name="a"), _flow(f"{scratch}/missing", f"{scratch}/b", name="b")]}
+    path = f"{scratch}/spec.json"
+    with open(path, "w") as f:
+        json.dump(spec, f)
+    assert main([path, "--max-parallel", "2"]) == 1
+    out = capsys.readouterr().out
+    assert "a\tOK\taccepted=1\trejected=2" in out and "b\tERROR" in out
