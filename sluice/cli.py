@@ -1,7 +1,7 @@
 """Command line: run every dataflow of a spec file.
 
     python -m sluice spec.json --max-parallel 4
-    spark-submit --py-files sluice.zip -m sluice spec.json
+    spark-submit --py-files sluice.zip sluice/cli.py spec.json
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so settings
 given to ``spark-submit`` apply.  Each dataflow's status is printed; the exit
