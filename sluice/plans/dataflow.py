@@ -44,8 +44,10 @@ validates are skipped with a warning, and the source is written whole.  One
 run timestamp is shared by every output of the run.
 
 Everything between reading and writing is projections and filters, so a
-dataflow is a narrow, shuffle-free Spark job per output.  Accepted rows
-that feed more than one target are persisted so the source is read once.
+dataflow is a narrow, shuffle-free Spark job per output.  Accepted rows that
+feed more than one target are written once to a Parquet staging folder
+under the shared work root and every target is written from that copy, so
+the source is read once; staging folders are deleted when the flow ends.
 """
 
 from __future__ import annotations
@@ -57,7 +59,6 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from typing import Any, Mapping, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,6 +68,7 @@ from sluice.operators.validate import DEFAULT_DT, DEFAULT_ERRORS, Validation, pl
 from sluice.sinks import fs
 from sluice.sinks.write import SAVE_MODES, Target, target_path, write_target
 from sluice.sources.read import LoadedSource, read_source
+from sluice.workspace import new_workdir
 
 log = logging.getLogger("sluice")
 
@@ -311,7 +313,7 @@ class FlowPlan:
     rejected: dict[str, DataFrame]
 
     def _rebuild(self) -> None:
-        """Re-plan on the checked (possibly persisted) sources."""
+        """Re-plan on the checked (possibly staged) sources."""
         f = self.flow
         for src, ls in self.sources.items():
             if not ls.needs_pass:
@@ -334,30 +336,34 @@ class FlowPlan:
         f = self.flow
         spark = f.spark
         result = FlowResult(f.name, "OK", warnings=list(f.warnings))
-        persisted: list[DataFrame] = []
+        staged: list[str] = []
         try:
             for ls in self.sources.values():
                 ls.check()
             self._rebuild()
             accepted_counts: dict[str, int] = {}
-            for sink in f.accepted_sinks:
-                src = f.resolve(sink["input"], "_ok")
-                df = self.accepted[src]
-                fanout = sum(len(s["paths"]) for s in f.accepted_sinks if f.resolve(s["input"], "_ok") == src)
-                if fanout > 1 and not any(df is p for p in persisted):
-                    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-                    self.accepted[src] = df
-                    persisted.append(df)
-                for path in sink["paths"]:
-                    obs = None
-                    if src not in accepted_counts:
-                        obs = Observation()
-                        out = write_target(spark, df.observe(obs, F.count(F.lit(1)).alias("rows")), sink, path)
-                    else:
+            for src in f.source_names:
+                sinks = [s for s in f.accepted_sinks if f.resolve(s["input"], "_ok") == src]
+                targets = sum(len(s["paths"]) for s in sinks)
+                if targets > 1:
+                    # Read the source once: stage the accepted rows, then copy.
+                    path = new_workdir(spark, f"staged-accepted-{src}")
+                    staged.append(path)
+                    obs = Observation()
+                    self.accepted[src].observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+                    accepted_counts[src] = int(obs.get["rows"])
+                    self.accepted[src] = spark.read.parquet(path)
+                for sink in sinks:
+                    for path in sink["paths"]:
+                        df = self.accepted[src]
+                        obs = None
+                        if src not in accepted_counts:
+                            obs = Observation()
+                            df = df.observe(obs, F.count(F.lit(1)).alias("rows"))
                         out = write_target(spark, df, sink, path)
-                    if obs is not None and out.outcome == "done":
-                        accepted_counts[src] = int(obs.get["rows"])
-                    result.targets.append(out)
+                        if obs is not None and out.outcome == "done":
+                            accepted_counts[src] = int(obs.get["rows"])
+                        result.targets.append(out)
             rejected_count = 0
             for sink in f.quarantine_sinks:
                 for src, path in self._quarantine_routes(sink):
@@ -371,8 +377,8 @@ class FlowPlan:
             result.rejected_rows = rejected_count
             return result
         finally:
-            for df in persisted:
-                df.unpersist()
+            for path in staged:
+                fs.delete_tree(spark, path)
             for ls in self.sources.values():
                 ls.release()
 

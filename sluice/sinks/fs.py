@@ -45,3 +45,11 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, p = _resolve(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
+
+
+def delete_tree(spark: SparkSession, path: str) -> None:
+    """Remove a folder.  Callers pass only folders they created in the same
+    run (staging copies under the work root)."""
+    fs, p = _resolve(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)

@@ -20,14 +20,17 @@ malformed records:
   query uses, so which records count as malformed would depend on the
   columns selected downstream.  To keep the result stable, JSON lines are
   read as text and parsed with ``from_json`` against the whole declared
-  schema, and other text sources are parsed whole once (persisted) before
-  the malformed records are dropped.
-
-The checking pass parses every record, so the parsed source is persisted
-(memory, spilling to executor disk) and every output of the dataflow reads
-that copy instead of parsing the text again.  Columnar sources (Parquet,
-ORC) cannot hold malformed records and are never persisted: rescanning them
-with pruned columns and pushed filters is cheaper than caching them.
+  schema, and other text sources are parsed whole into the staging copy
+  described below before the malformed records are dropped.
+
+The checking pass parses every record once and writes the parsed rows,
+corrupt-record column included, as Parquet to a staging folder under the
+shared work root.  The check then reads that single column, and every output
+of the dataflow reads the compact columnar copy instead of parsing the text
+again.  The copy lives on the shared file system, not on executors, so a
+lost executor costs nothing, and the plan's lineage starts at the copy.  The
+dataflow deletes its staging folders when it finishes.  Columnar sources
+(Parquet, ORC) cannot hold malformed records and are read in place.
 """
 
 from __future__ import annotations
@@ -35,7 +38,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from typing import Any, Mapping
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -74,9 +76,9 @@ class LoadedSource:
     fmt: str
     corrupt_col: str | None = None
     needs_pass: bool = False
-    persisted: bool = False
     options: dict[str, str] = field(default_factory=dict)
     drop_malformed: bool = False
+    staged: str | None = None
 
     def check(self) -> DataFrame:
         """Run the corrupt-record check and return the clean DataFrame.
@@ -85,28 +87,33 @@ class LoadedSource:
         """
         df = self.df
         if self.needs_pass:
-            df = df.persist(StorageLevel.MEMORY_AND_DISK)
-            self.persisted = True
+            from sluice.workspace import new_workdir
+
+            spark = df.sparkSession
+            self.staged = new_workdir(spark, f"staged-{self.name}")
+            # One parse of every record, against the whole schema; FAILFAST
+            # reading raises here, before anything is written elsewhere.
+            df.write.parquet(self.staged)
+            df = spark.read.parquet(self.staged)
             if self.drop_malformed:
-                df.count()  # parse every record once, against the whole schema
                 df = df.filter(F.col(f"`{self.corrupt_col}`").isNull())
             elif self.corrupt_col and self.corrupt_col in df.columns:
                 bad = df.filter(F.col(f"`{self.corrupt_col}`").isNotNull()).count()
                 if bad:
-                    df.unpersist()
-                    self.persisted = False
+                    self.release()
                     raise CorruptSourceError(f"source '{self.name}' has {bad} malformed record(s)")
-            else:
-                df.count()  # FAILFAST parsing raises on the first bad record
         if self.corrupt_col and self.corrupt_col in df.columns:
             df = df.drop(self.corrupt_col)
         self.df = df
         return df
 
     def release(self) -> None:
-        if self.persisted:
-            self.df.unpersist()
-            self.persisted = False
+        """Delete the staging copy this source made, if any."""
+        if self.staged:
+            from sluice.sinks import fs
+
+            fs.delete_tree(self.df.sparkSession, self.staged)
+            self.staged = None
 
 
 def read_source(spark: SparkSession, source: Mapping[str, Any]) -> LoadedSource:

@@ -270,3 +270,21 @@ def test_command_line_runs_a_spec_file(spark, scratch, capsys):
     assert main([path, "--max-parallel", "2"]) == 1
     out = capsys.readouterr().out
     assert "a\tOK\taccepted=1\trejected=2" in out and "b\tERROR" in out
+
+
+def test_staging_copies_are_removed_when_the_flow_ends(spark, scratch):
+    from sluice.workspace import work_root
+
+    root = f"{work_root(spark)}/sluice"
+
+    def staged():
+        return sorted(n for n in (os.listdir(root.replace("file:", "")) if os.path.isdir(root.replace("file:", "")) else []) if n.startswith("staged-"))
+
+    before = staged()
+    src = _write_lines(f"{scratch}/in", GOLDEN)
+    flow = _flow(src, scratch, fmt="PARQUET", schema="name string, age bigint, office string")
+    flow["sinks"][0]["paths"].append(f"{scratch}/ok2")
+    result = run_flow(spark, flow)
+    assert result.status == "OK" and result.accepted_rows == 1
+    assert spark.read.parquet(f"{scratch}/ok2/raw-ok.parquet").count() == 1
+    assert staged() == before
