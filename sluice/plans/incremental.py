@@ -3,8 +3,9 @@
 Batches are loaded in arrival order (``landed_at``, then ``batch_id``), a
 group at a time.  Each run of a group:
 
-1. picks the next pending batches: listed, holding rows, and absent from the
-   commit log;
+1. picks the next pending batches: listed and absent from the commit log
+   (only the batch list and the log are read; a batch without rows commits
+   nothing);
 2. validates their rows and **appends** accepted and quarantined rows, each
    tagged with the run's id (``run_id`` is a partition column);
 3. appends one commit record per batch, ``(run_id, batch_id)``.
@@ -76,11 +77,9 @@ class IncrementalLoad:
         return self.spark.read.schema(COMMIT_SCHEMA).json(path)
 
     def pending(self) -> DataFrame:
-        """Listed batches holding rows and not yet committed, in arrival order."""
-        with_rows = self.records.select("batch_id").distinct()
-        todo = self.batches.join(with_rows, "batch_id", "left_semi").join(
-            self.commits().select("batch_id"), "batch_id", "left_anti"
-        )
+        """Listed batches not yet committed, in arrival order.  Only the
+        batch list and the commit log are read, never the records."""
+        todo = self.batches.join(self.commits().select("batch_id"), "batch_id", "left_anti")
         return todo.orderBy("landed_at", "batch_id")
 
     # -- work ---------------------------------------------------------------
@@ -113,6 +112,7 @@ class IncrementalLoad:
         """Validate and append one group, then commit it."""
         run_id = uuid.uuid4().hex
         run_ts = _dt.datetime.now(_dt.timezone.utc)
+        # Pushed to the scan: partition pruning or row-group skipping.
         rows = self.records.filter(F.col("batch_id").isin(ids))
         v = plan(rows, self.validations, self.catalog, run_ts)
         tag = F.lit(run_id).alias("run_id")

@@ -37,6 +37,10 @@ from sluice.sources.read import CorruptSourceError, DEFAULT_CORRUPT, normalized_
 
 EPOCH_COLUMN = "epoch"
 
+# Files read per micro-batch unless the caller says otherwise: it bounds
+# the micro-batch that foreachBatch holds while writing both outputs.
+MAX_FILES_PER_TRIGGER = 1000
+
 
 def read_stream(
     spark: SparkSession,
@@ -44,7 +48,7 @@ def read_stream(
     fmt: str,
     schema: str | StructType,
     options: Mapping[str, Any] | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
     corrupt_col: str | None = None,
 ) -> DataFrame:
     """A file stream over a landing folder, with a declared schema (file

@@ -43,10 +43,10 @@ def test_stop_and_restart_neither_loses_nor_repeats(spark, scratch):
 
     load = IncrementalLoad(spark, _records(spark), _batches(spark), STANDARD, f"{scratch}/b", group_size=2)
     first = load.run_once()
-    assert first == [5, 4]  # arrival order: latest batch ids landed first
+    assert first == [50, 5]  # arrival order: batch 50 landed first, then the latest ids
     with pytest.raises(StopBeforeCommit):
         load.run_once(stop_before_commit=True)
-    assert {k[0] for k in _state(load)} == {4, 5}  # the stopped group is not visible
+    assert {k[0] for k in _state(load)} == {5}  # the stopped group is not visible
     load.run()
     assert _state(load) == want
 
