@@ -18,8 +18,8 @@ def _norm(v):
             return "NaN"
         return round(v, 9)
     if isinstance(v, dt.datetime):
-        if v.tzinfo is None:
-            v = v.replace(tzinfo=dt.timezone.utc)
+        # PySpark returns naive datetimes in the Python process's local zone;
+        # astimezone reads a naive value as local time.
         return v.astimezone(dt.timezone.utc)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
