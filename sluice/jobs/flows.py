@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.catalog import Catalog
 from sluice.jobs.common import STANDARD_RULES, person_raw
-from sluice.plans.dataflow import Dataflow, FlowResult, SpecError, results_frame, run_all, run_flow
+from sluice.plans.dataflow import FlowResult, results_frame, run_all, run_flow
 from sluice.plans.metadata import flows_from_rows
 from sluice.sinks.write import Target
 from sluice.workspace import bounded_rows, load_catalog, new_workdir, now_utc, table
@@ -543,8 +543,6 @@ def example_spec(data_dir: str, out: str) -> dict[str, Any]:
 
 
 __all__ = [
-    "SpecError",
-    "Dataflow",
     "derive_unvalidated_skip",
     "every_add_fields_step",
     "fanout_write_flow",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.jobs.common import STANDARD_ERRORS_SQL, STANDARD_PASS_SQL, STANDARD_RULES, person_raw
+from sluice.jobs.common import STANDARD_PASS_SQL, STANDARD_RULES, person_raw
 from sluice.operators.reports import approx_distinct_by_message, column_profile as profile, message_counts, reject_rate_by
 from sluice.operators.validate import Validation, plan
 from sluice.plans.metadata import flows_from_rows

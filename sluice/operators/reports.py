@@ -148,7 +148,7 @@ def column_profile(df: DataFrame, columns: Sequence[str], lg_k: int = SKETCH_LG_
         second.append(F.sum(f"__n{i}").alias(f"__n{i}"))
         if isinstance(types[c], StringType):
             first.append(F.sum((col == "").cast("long")).alias(f"__e{i}"))
-            second.append(F.sum(f"__e{i}").alias(f"__e{i}"))
+            second.append(F.coalesce(F.sum(f"__e{i}"), F.lit(0)).cast("long").alias(f"__e{i}"))
         else:
             second.append(F.lit(None).cast("long").alias(f"__e{i}"))
         first.append(sketch(col, types[c], lg_k).alias(f"__s{i}"))
