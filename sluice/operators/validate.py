@@ -158,7 +158,14 @@ def _warn_if_huge_methods_run_interpreted(df: DataFrame, n: int) -> None:
 
 
 def _all(cols: Sequence[Column]) -> Column:
-    return reduce(lambda a, b: a & b, cols) if cols else F.lit(True)
+    """AND of the columns as a balanced tree: the same predicate, but shallow
+    enough that analysing hundreds of rules stays quick."""
+    if not cols:
+        return F.lit(True)
+    level = list(cols)
+    while len(level) > 1:
+        level = [level[i] & level[i + 1] if i + 1 < len(level) else level[i] for i in range(0, len(level), 2)]
+    return level[0]
 
 
 def _passed(checks: Sequence[RuleCheck]) -> Column:
