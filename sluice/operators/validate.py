@@ -168,6 +168,25 @@ def _all(cols: Sequence[Column]) -> Column:
     return level[0]
 
 
+def _accept_condition(verdicts: Sequence[Column]) -> Column:
+    """Filter condition that keeps rows whose verdicts are all TRUE.
+
+    Up to WIDE_VALIDATION verdicts form a plain conjunction, so simple rules
+    reach the scan as pushed filters.  Spark splits a filter into conjuncts
+    and rebuilds them one inside the other, so thousands of conjuncts would
+    nest too deep for its optimizer; the remaining verdicts are therefore
+    combined by one flat ``least`` over verdicts coalesced to FALSE.
+    """
+    head = list(verdicts[:WIDE_VALIDATION])
+    rest = [F.coalesce(v, F.lit(False)) for v in verdicts[WIDE_VALIDATION:]]
+    cond = _all(head)
+    if len(rest) == 1:
+        cond = cond & rest[0]
+    elif rest:
+        cond = cond & F.least(*rest)
+    return cond
+
+
 def _passed(checks: Sequence[RuleCheck]) -> Column:
     """TRUE when every check is TRUE; never NULL."""
     return F.coalesce(_all([c.verdict for c in checks]), F.lit(False))
@@ -252,7 +271,7 @@ class Validation:
         if self.windowed:
             marked = self.annotated("__failed", "__errors")
             return marked.filter(F.col("__failed").isNull()).drop("__failed", "__errors")
-        return self.df.filter(_all([c.verdict for c in self.checks]))
+        return self.df.filter(_accept_condition([c.verdict for c in self.checks]))
 
     def rejected(
         self,

@@ -147,3 +147,17 @@ def test_audit_column_clash_is_refused_unless_renamed(spark):
     renamed = v.rejected(RUN_TS, dt_col="rejected_at", errors_col="reasons")
     assert renamed.columns == ["id", "age", "office", "dt", "rejected_at", "reasons"]
     assert [tuple(r["reasons"]) for r in renamed.collect()] == [(E_AGE,)]
+
+
+def test_wide_validation_keeps_the_split_exact(spark):
+    # 300 rules; each row fails only the rules whose threshold is below its value.
+    rows = [(i, float(i)) for i in range(0, 400, 7)] + [(999, None)]
+    df = spark.createDataFrame(rows, "id bigint, x double")
+    cat = Catalog().extend({f"below{k}": f"field1 < {k}" for k in range(100, 400)})
+    checks = [{"field": "x", "validations": [f"below{k}"]} for k in range(100, 400)]
+    v = plan(df, checks, cat)
+    accepted = sorted(r["id"] for r in v.accepted().collect())
+    rejected = {r["id"]: len(r["arraycoderrorbyfield"]) for r in v.rejected(RUN_TS).collect()}
+    assert accepted == [i for i, x in rows if x is not None and x < 100]
+    want = {i: (300 if x is None else sum(1 for k in range(100, 400) if not x < k)) for i, x in rows}
+    assert rejected == {i: n for i, n in want.items() if n > 0}
