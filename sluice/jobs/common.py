@@ -44,7 +44,7 @@ def person_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "person_raw")
 
 
-# DuckDB text of the standard error list, used by reference SQL.
+# DuckDB text of the standard error list, used by the DuckDB SQL of the jobs.
 STANDARD_ERRORS_SQL = (
     "list_concat("
     "CASE WHEN (office <> '') IS NOT TRUE THEN ['office: error validation notEmpty'] ELSE []::VARCHAR[] END, "

@@ -87,7 +87,7 @@ def custom_function(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Spark rounds a double half-up from its shortest decimal text
-# (1487.5249999999999 gives 1487.52), so the reference SQL rounds that text
+# (1487.5249999999999 gives 1487.52), so the DuckDB SQL rounds that text
 # as a decimal rather than multiplying by 100 first.
 CUSTOM_FUNCTION_SQL = (
     "SELECT record_id, batch_id, salary, "

@@ -40,7 +40,7 @@ def standard_flow(
     add_dt: bool = True,
     rules: list | None = None,
 ) -> dict[str, Any]:
-    """The reference dataflow: standard rules, the run time on accepted
+    """The standard person dataflow: standard rules, the run time on accepted
     rows, an accepted sink and the quarantine sink."""
     src = source["name"]
     transformations = [
@@ -97,7 +97,7 @@ def outcomes_read_back(
 
 
 def person_ingest_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reference dataflow end to end: person records validated by the
+    """The standard person dataflow end to end: person records validated by the
     standard rules, accepted rows stamped with the run time, both outputs
     written as JSON with explicit nulls and read back."""
     out = new_workdir(spark, "person_ingest_flow")

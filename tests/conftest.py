@@ -37,7 +37,7 @@ def mid_data_dir():
 
 @pytest.fixture(scope="session")
 def odd_data_dir():
-    return os.path.join(_data_root(), "..", "odd") if not os.path.isdir(os.path.join(_data_root(), "odd")) else os.path.join(_data_root(), "odd")
+    return os.path.join(_data_root(), "odd")
 
 
 @pytest.fixture()

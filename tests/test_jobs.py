@@ -1,4 +1,4 @@
-"""Every library job that has reference SQL, compared with DuckDB over the
+"""Every library job that has DuckDB SQL, compared with DuckDB over the
 same tables, on the smallest data folder and on the folder of odd rows."""
 
 import os
