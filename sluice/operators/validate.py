@@ -39,6 +39,8 @@ from pyspark.sql.types import ArrayType, BooleanType, MapType, StructType
 
 from sluice.functions.catalog import Catalog, CatalogError, field_label, split_fields
 
+# Default names of the quarantine's audit columns: the run time and the
+# list of failure messages ('<field>: error validation <rule>').
 DEFAULT_DT = "dt"
 DEFAULT_ERRORS = "arraycoderrorbyfield"
 

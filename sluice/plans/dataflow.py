@@ -72,6 +72,7 @@ from sluice.workspace import new_workdir
 
 log = logging.getLogger("sluice")
 
+# Transformation types of a spec, and the name of the mandatory quarantine sink.
 VALIDATE = "validate_fields"
 ADD = "add_fields"
 QUARANTINE_NAME = "raw-ko"
