@@ -262,41 +262,13 @@ class Dataflow:
                 loaded[s["name"]] = LoadedSource(s["name"], self.given[s["name"]], "dataframe")
             else:
                 loaded[s["name"]] = read_source(self.spark, s)
-        validations: dict[str, Validation] = {}
-        accepted: dict[str, DataFrame] = {}
-        rejected: dict[str, DataFrame] = {}
+        fp = FlowPlan(self, loaded, {}, {}, {})
         for src, ls in loaded.items():
             df = ls.df
             if ls.corrupt_col and ls.corrupt_col in df.columns:
                 df = df.drop(ls.corrupt_col)
-            vsteps = [st for st in self.steps if st.kind == VALIDATE and st.source == src]
-            if vsteps:
-                v = plan(df, [st.params.get("validations", []) for st in vsteps], self.catalog, self.run_ts)
-                clash = [c for c in (self.dt_col, self.errors_col) if c in df.columns]
-                if clash:
-                    raise SpecError(
-                        f"source '{src}' already has column(s) {clash}; rename the quarantine's audit columns"
-                    )
-                validations[src] = v
-                acc = v.accepted()
-                rejected[src] = v.rejected(self.run_ts, self.dt_col, self.errors_col)
-            else:
-                acc = df
-            for st in self.steps:
-                if st.kind != ADD or st.source != src:
-                    continue
-                if src not in validations:
-                    msg = f"dataflow '{self.name}': derivation '{st.name}' skipped, source '{src}' is not validated"
-                    warnings.warn(msg, SkippedDerivationWarning, stacklevel=2)
-                    log.warning(msg)
-                    self.warnings.append(msg)
-                    continue
-                acc = add_fields(acc, _add_fields_list(st.params), self.catalog, self.run_ts)
-            acc.schema  # analysis: unresolved fields and type errors surface here
-            accepted[src] = acc
-        for src in rejected:
-            rejected[src].schema
-        return FlowPlan(self, loaded, validations, accepted, rejected)
+            fp.bind(src, df, warn=True)
+        return fp
 
     def run(self) -> FlowResult:
         """Plan, check and write; raises on any error."""
@@ -313,25 +285,37 @@ class FlowPlan:
     accepted: dict[str, DataFrame]
     rejected: dict[str, DataFrame]
 
-    def _rebuild(self) -> None:
-        """Re-plan on the checked (possibly staged) sources."""
+    def bind(self, src: str, df: DataFrame, warn: bool = False) -> None:
+        """Plan one source's validation and derivations over ``df``.
+
+        Analysis runs here, so unresolved fields, type errors and column
+        clashes surface before any write."""
         f = self.flow
-        for src, ls in self.sources.items():
-            if not ls.needs_pass:
+        vsteps = [st for st in f.steps if st.kind == VALIDATE and st.source == src]
+        if vsteps:
+            clash = [c for c in (f.dt_col, f.errors_col) if c in df.columns]
+            if clash:
+                raise SpecError(f"source '{src}' already has column(s) {clash}; rename the quarantine's audit columns")
+            v = plan(df, [st.params.get("validations", []) for st in vsteps], f.catalog, f.run_ts)
+            self.validations[src] = v
+            acc = v.accepted()
+            self.rejected[src] = v.rejected(f.run_ts, f.dt_col, f.errors_col)
+            self.rejected[src].schema
+        else:
+            acc = df
+        for st in f.steps:
+            if st.kind != ADD or st.source != src:
                 continue
-            df = ls.df
-            vsteps = [st for st in f.steps if st.kind == VALIDATE and st.source == src]
-            if vsteps:
-                v = plan(df, [st.params.get("validations", []) for st in vsteps], f.catalog, f.run_ts)
-                self.validations[src] = v
-                acc = v.accepted()
-                self.rejected[src] = v.rejected(f.run_ts, f.dt_col, f.errors_col)
-            else:
-                acc = df
-            for st in f.steps:
-                if st.kind == ADD and st.source == src and src in self.validations:
-                    acc = add_fields(acc, _add_fields_list(st.params), f.catalog, f.run_ts)
-            self.accepted[src] = acc
+            if src not in self.validations:
+                if warn:
+                    msg = f"dataflow '{f.name}': derivation '{st.name}' skipped, source '{src}' is not validated"
+                    warnings.warn(msg, SkippedDerivationWarning, stacklevel=3)
+                    log.warning(msg)
+                    f.warnings.append(msg)
+                continue
+            acc = add_fields(acc, _add_fields_list(st.params), f.catalog, f.run_ts)
+        acc.schema
+        self.accepted[src] = acc
 
     def write(self) -> FlowResult:
         f = self.flow
@@ -339,9 +323,9 @@ class FlowPlan:
         result = FlowResult(f.name, "OK", warnings=list(f.warnings))
         staged: list[str] = []
         try:
-            for ls in self.sources.values():
-                ls.check()
-            self._rebuild()
+            for src, ls in self.sources.items():
+                if ls.needs_pass:
+                    self.bind(src, ls.check())
             accepted_counts: dict[str, int] = {}
             for src in f.source_names:
                 sinks = [s for s in f.accepted_sinks if f.resolve(s["input"], "_ok") == src]
