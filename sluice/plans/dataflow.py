@@ -129,7 +129,8 @@ class Dataflow:
     rows Spark selected from larger tables); those sources need no path.
     ``run_ts`` fixes the run timestamp; by default it is taken once when the
     flow is created.  ``dt_col`` and ``errors_col`` name the quarantine's
-    audit columns.
+    audit columns.  ``part`` makes every target write into that sub-folder
+    with overwrite mode (used for the micro-batches of a stream).
     """
 
     def __init__(
@@ -141,9 +142,11 @@ class Dataflow:
         sources: Mapping[str, DataFrame] | None = None,
         dt_col: str = DEFAULT_DT,
         errors_col: str = DEFAULT_ERRORS,
+        part: str | None = None,
     ):
         self.spark = spark
         self.flow = flow
+        self.part = part
         self.catalog = catalog or Catalog()
         self.run_ts = run_ts or _dt.datetime.now(_dt.timezone.utc)
         self.given = dict(sources or {})
@@ -345,7 +348,7 @@ class FlowPlan:
                         if src not in accepted_counts:
                             obs = Observation()
                             df = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-                        out = write_target(spark, df, sink, path)
+                        out = write_target(spark, df, sink, path, f.part)
                         if obs is not None and out.outcome == "done":
                             accepted_counts[src] = int(obs.get["rows"])
                         result.targets.append(out)
@@ -353,7 +356,8 @@ class FlowPlan:
             for sink in f.quarantine_sinks:
                 for src, path in self._quarantine_routes(sink):
                     obs = Observation()
-                    out = write_target(spark, self.rejected[src].observe(obs, F.count(F.lit(1)).alias("rows")), sink, path)
+                    rows = self.rejected[src].observe(obs, F.count(F.lit(1)).alias("rows"))
+                    out = write_target(spark, rows, sink, path, f.part)
                     if out.outcome == "done":
                         out.rows = int(obs.get["rows"])
                         rejected_count += out.rows

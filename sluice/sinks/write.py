@@ -111,13 +111,17 @@ def write_target(
     df: DataFrame,
     sink: Mapping[str, Any],
     path: str,
+    part: str | None = None,
 ) -> Target:
     """Write ``df`` to one path of ``sink`` and report what happened:
-    outcome 'done' or 'skipped' (``ignore`` over an existing target)."""
+    outcome 'done' or 'skipped' (``ignore`` over an existing target).
+
+    ``part`` names a sub-folder of the target (``epoch=7``) that receives
+    the rows instead, replacing what it held: a stream's micro-batch."""
     fmt = str(sink["format"]).lower()
-    mode = save_mode(sink)
+    mode = "overwrite" if part else save_mode(sink)
     options = normalized_options(sink.get("options"))
-    target = target_path(path, sink["name"], fmt)
+    target = target_path(path, sink["name"], fmt) + (f"/{part}" if part else "")
     if fmt == "csv":
         df = csv_ready(df)
         options.setdefault("ignoreLeadingWhiteSpace", "false")

@@ -12,6 +12,10 @@ its output replaces the partial one instead of being appended twice.  A
 micro-batch whose input holds malformed records raises before writing, which
 stops the stream with that epoch uncommitted.
 
+``start_dataflow_stream`` does the same for any one-source dataflow spec:
+rules, derivations and sinks with their formats and options, each sink
+writing a folder per epoch under its target.
+
 ``start_reject_counts`` keeps running counts of records read and rejected
 per event hour.  It is a stateful streaming aggregation without a
 watermark, so rows arriving days late still update their hour; the state
@@ -108,6 +112,46 @@ def start_ingest(
     return writer.start()
 
 
+def start_dataflow_stream(
+    spark: SparkSession,
+    flow: Mapping[str, Any],
+    stream: DataFrame,
+    checkpoint: str,
+    catalog: Catalog | None = None,
+    corrupt_col: str | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Run a one-source dataflow spec on every micro-batch of ``stream``.
+
+    The spec is checked once, before the stream starts.  Each micro-batch
+    runs the flow with its own run time; every sink writes into
+    ``<target>/epoch=<id>`` with overwrite mode, so a replayed micro-batch
+    replaces its own output and the target reads back as one table holding
+    every micro-batch.  Malformed records stop the stream before that
+    micro-batch writes anything.
+    """
+    from sluice.plans.dataflow import Dataflow, SpecError
+
+    if len(flow.get("sources", [])) != 1:
+        raise SpecError("a streaming dataflow reads exactly one source")
+    name = flow["sources"][0]["name"]
+    Dataflow(spark, flow, catalog, sources={name: stream})  # preflight
+
+    def run_batch(batch: DataFrame, epoch_id: int) -> None:
+        df = batch
+        if corrupt_col and corrupt_col in df.columns:
+            bad = df.filter(F.col(corrupt_col).isNotNull()).count()
+            if bad:
+                raise CorruptSourceError(f"micro-batch {epoch_id} has {bad} malformed record(s)")
+            df = df.drop(corrupt_col)
+        run_ts = _dt.datetime.now(_dt.timezone.utc)
+        Dataflow(spark, flow, catalog, run_ts, sources={name: df}, part=f"{EPOCH_COLUMN}={epoch_id}").run()
+
+    writer = stream.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
 def ingested(spark: SparkSession, out_dir: str, name: str, out_format: str = "parquet") -> DataFrame:
     """Rows written so far to ``accepted`` or ``quarantine``."""
     return spark.read.format(out_format).load(f"{out_dir}/{name}")
@@ -150,4 +194,12 @@ def latest_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     return snaps.join(last, EPOCH_COLUMN).drop(EPOCH_COLUMN)
 
 
-__all__ = ["DEFAULT_CORRUPT", "ingested", "latest_counts", "read_stream", "start_ingest", "start_reject_counts"]
+__all__ = [
+    "DEFAULT_CORRUPT",
+    "ingested",
+    "latest_counts",
+    "read_stream",
+    "start_dataflow_stream",
+    "start_ingest",
+    "start_reject_counts",
+]

@@ -102,3 +102,36 @@ def test_reject_counts_per_hour_include_late_rows(spark, scratch):
     assert got == [(1, 1), (3, 2)]
     hours = {r[0] for r in latest_counts(spark, f"{scratch}/counts").select(F.minute("hour_start")).collect()}
     assert hours == {0}
+
+
+def test_dataflow_stream_runs_the_spec_per_micro_batch(spark, scratch):
+    from sluice.streaming.ingest import start_dataflow_stream
+
+    rows = [(i, i % 3, None if i % 4 == 0 else i, "" if i % 5 == 0 else "HQ") for i in range(30)]
+    schema = "record_id bigint, batch_id bigint, age bigint, office string"
+    landing = f"{scratch}/landing"
+    df = spark.createDataFrame(rows, schema)
+    flow = {
+        "name": "stream",
+        "sources": [{"name": "landing"}],
+        "transformations": [
+            {"name": "v", "type": "validate_fields", "params": {"input": "landing", "validations": STANDARD}},
+            {"name": "d", "type": "add_fields", "params": {"input": "v_ok", "addFields": [{"name": "dt", "function": "current_timestamp"}]}},
+        ],
+        "sinks": [
+            {"input": "v_ok", "name": "ok", "paths": [f"{scratch}/out"], "format": "JSON", "saveMode": "APPEND"},
+            {"input": "v_ko", "name": "raw-ko", "paths": [f"{scratch}/out"], "format": "PARQUET", "saveMode": "APPEND"},
+        ],
+    }
+    for wave, cond in ((1, "record_id < 15"), (2, "record_id >= 15")):
+        df.filter(cond).repartition(2).write.parquet(f"{landing}/w{wave}")
+        stream = read_stream(spark, f"{landing}/*", "parquet", schema, max_files_per_trigger=1)
+        q = start_dataflow_stream(spark, flow, stream, f"{scratch}/ckpt")
+        q.awaitTermination()
+        assert q.exception() is None
+    ok = spark.read.json(f"{scratch}/out/ok.json")
+    ko = spark.read.parquet(f"{scratch}/out/raw-ko.parquet")
+    assert ok.count() + ko.count() == 30
+    want_ko = {r[0] for r in rows if r[2] is None or r[3] == ""}
+    assert {r["record_id"] for r in ko.collect()} == want_ko
+    assert "dt" in ok.columns and ok.select("epoch").distinct().count() >= 2
