@@ -288,3 +288,22 @@ def test_staging_copies_are_removed_when_the_flow_ends(spark, scratch):
     assert result.status == "OK" and result.accepted_rows == 1
     assert spark.read.parquet(f"{scratch}/ok2/raw-ok.parquet").count() == 1
     assert staged() == before
+
+
+def test_two_sinks_on_one_target_are_refused(spark, scratch):
+    src = _write_lines(f"{scratch}/in", GOLDEN)
+    flow = _flow(src, f"{scratch}/out")
+    flow["sinks"].append(dict(flow["sinks"][0]))
+    result = run_flow(spark, flow)
+    assert result.status == "ERROR" and "written by two sinks" in result.error
+    assert not fs.exists(spark, f"{scratch}/out")
+
+
+def test_a_flow_missing_a_key_aborts_the_run_before_any_flow_starts(spark, scratch):
+    src = _write_lines(f"{scratch}/in", GOLDEN)
+    good = _flow(src, f"{scratch}/a", name="a")
+    broken = _flow(src, f"{scratch}/b", name="b")
+    del broken["sinks"]
+    with pytest.raises(SpecError):
+        run_all(spark, {"dataflows": [good, broken]})
+    assert not fs.exists(spark, f"{scratch}/a")
