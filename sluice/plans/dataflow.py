@@ -114,6 +114,13 @@ def _add_fields_list(params: Mapping[str, Any]) -> list[Mapping[str, Any]]:
     raise SpecError("add_fields params need 'addFields'")
 
 
+def _analysed(df: DataFrame) -> DataFrame:
+    """``df`` after Spark has analysed it: unknown columns and type errors
+    raise here rather than at the first write."""
+    df.schema
+    return df
+
+
 @dataclass
 class _Step:
     name: str
@@ -302,8 +309,7 @@ class FlowPlan:
             v = plan(df, [st.params.get("validations", []) for st in vsteps], f.catalog, f.run_ts)
             self.validations[src] = v
             acc = v.accepted()
-            self.rejected[src] = v.rejected(f.run_ts, f.dt_col, f.errors_col)
-            self.rejected[src].schema
+            self.rejected[src] = _analysed(v.rejected(f.run_ts, f.dt_col, f.errors_col))
         else:
             acc = df
         for st in f.steps:
@@ -317,8 +323,7 @@ class FlowPlan:
                     f.warnings.append(msg)
                 continue
             acc = add_fields(acc, _add_fields_list(st.params), f.catalog, f.run_ts)
-        acc.schema
-        self.accepted[src] = acc
+        self.accepted[src] = _analysed(acc)
 
     def write(self) -> FlowResult:
         f = self.flow
