@@ -4,8 +4,10 @@
     spark-submit --py-files sluice.zip sluice/cli.py spec.json
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so settings
-given to ``spark-submit`` apply.  Each dataflow's status is printed; the exit
-code is 1 when any dataflow failed.
+given to ``spark-submit`` apply.  When ``spark.sql.codegen.hugeMethodLimit``
+is not set, the command sets it to 8000 so that wide rule sets run as
+JIT-compiled code.  Each dataflow's status is printed; the exit code is 1
+when any dataflow failed.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ def main(argv: list[str] | None = None) -> int:
     with open(args.spec, encoding="utf-8") as f:
         spec = json.load(f)
     spark = SparkSession.builder.appName("sluice").getOrCreate()
+    if not spark.sparkContext.getConf().contains("spark.sql.codegen.hugeMethodLimit"):
+        spark.conf.set("spark.sql.codegen.hugeMethodLimit", "8000")
     results = run_all(spark, spec, max_parallel=args.max_parallel)
     for r in results:
         line = f"{r.flow}\t{r.status}\taccepted={r.accepted_rows}\trejected={r.rejected_rows}"
