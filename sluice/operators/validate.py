@@ -33,7 +33,7 @@ from dataclasses import dataclass, field
 from functools import cached_property, reduce
 from typing import Any, Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, MapType, StructType
 
@@ -191,15 +191,38 @@ def _accept_condition(verdicts: Sequence[Column]) -> Column:
 
 def _passed(checks: Sequence[RuleCheck]) -> Column:
     """TRUE when every check is TRUE; never NULL."""
-    return F.coalesce(_all([c.verdict for c in checks]), F.lit(False))
+    if not checks:
+        return F.lit(True)
+    return F.expr(f"coalesce({_balanced_and([f'({c.sql})' for c in checks])}, false)")
+
+
+def _balanced_and(terms: Sequence[str]) -> str:
+    """SQL AND of the terms, nested as a balanced tree (shallow for Spark)."""
+    level = list(terms)
+    while len(level) > 1:
+        level = [f"({level[i]} AND {level[i + 1]})" if i + 1 < len(level) else level[i] for i in range(0, len(level), 2)]
+    return level[0]
+
+
+def _sql_string(text: str) -> str:
+    """A Spark SQL string literal holding ``text`` (backslash escapes)."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def error_list(checks: Sequence[RuleCheck]) -> Column:
-    """Messages of the failing checks, in declared order."""
+    """Messages of the failing checks, in declared order.
+
+    The expression is written as SQL text and parsed once: building it from
+    Column objects costs several calls into the JVM per check, which
+    dominates planning for wide rule sets."""
     if not checks:
         return F.array().cast("array<string>")
-    parts = [F.when(F.coalesce(c.verdict, F.lit(False)), F.lit("")).otherwise(F.lit(c.message)) for c in checks]
-    return F.array_remove(F.array(*parts), "")
+    session = SparkSession.getActiveSession()
+    if session is not None and session.conf.get("spark.sql.parser.escapedStringLiterals", "false") == "true":
+        parts = [F.when(F.coalesce(c.verdict, F.lit(False)), F.lit("")).otherwise(F.lit(c.message)) for c in checks]
+        return F.array_remove(F.array(*parts), "")
+    items = ", ".join(f"CASE WHEN coalesce(({c.sql}), false) THEN '' ELSE {_sql_string(c.message)} END" for c in checks)
+    return F.expr(f"array_remove(array({items}), '')")
 
 
 @dataclass

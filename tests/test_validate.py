@@ -161,3 +161,14 @@ def test_wide_validation_keeps_the_split_exact(spark):
     assert accepted == [i for i, x in rows if x is not None and x < 100]
     want = {i: (300 if x is None else sum(1 for k in range(100, 400) if not x < k)) for i, x in rows}
     assert rejected == {i: n for i, n in want.items() if n > 0}
+
+
+def test_messages_keep_quotes_and_backslashes(spark):
+    df = spark.createDataFrame([(1, None)], "id bigint, x string")
+    field = "concat(x, '\\\\', \"it's\")"
+    v = plan(df, [{"field": field, "validations": ["notNull"]}])
+    (row,) = v.annotated().collect()
+    assert list(row["errors"]) == [f"{field}: error validation notNull"]
+    cat = Catalog().extend({"both": "field1 IS NOT NULL AND field2 IS NOT NULL"})
+    (row,) = plan(df, [{"field": ["x", "x"], "validations": ["both"]}], cat).annotated().collect()
+    assert list(row["errors"]) == ["['x', 'x']: error validation both"]
