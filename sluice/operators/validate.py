@@ -170,7 +170,7 @@ def _all(cols: Sequence[Column]) -> Column:
     return level[0]
 
 
-def _accept_condition(verdicts: Sequence[Column]) -> Column:
+def _accept_condition(checks: Sequence[RuleCheck]) -> Column:
     """Filter condition that keeps rows whose verdicts are all TRUE.
 
     Up to WIDE_VALIDATION verdicts form a plain conjunction, so simple rules
@@ -179,13 +179,13 @@ def _accept_condition(verdicts: Sequence[Column]) -> Column:
     nest too deep for its optimizer; the remaining verdicts are therefore
     combined by one flat ``least`` over verdicts coalesced to FALSE.
     """
-    head = list(verdicts[:WIDE_VALIDATION])
-    rest = [F.coalesce(v, F.lit(False)) for v in verdicts[WIDE_VALIDATION:]]
+    head = [c.verdict for c in checks[:WIDE_VALIDATION]]
+    rest = [f"coalesce(({c.sql}), false)" for c in checks[WIDE_VALIDATION:]]
     cond = _all(head)
     if len(rest) == 1:
-        cond = cond & rest[0]
+        cond = cond & F.expr(rest[0])
     elif rest:
-        cond = cond & F.least(*rest)
+        cond = cond & F.expr(f"least({', '.join(rest)})")
     return cond
 
 
@@ -296,7 +296,7 @@ class Validation:
         if self.windowed:
             marked = self.annotated("__failed", "__errors")
             return marked.filter(F.col("__failed").isNull()).drop("__failed", "__errors")
-        return self.df.filter(_accept_condition([c.verdict for c in self.checks]))
+        return self.df.filter(_accept_condition(self.checks))
 
     def rejected(
         self,
