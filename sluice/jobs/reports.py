@@ -124,7 +124,7 @@ def _concat(parts: list[str]) -> str:
 
 
 # people_strict written out by hand: step 1 (validation) and step 2 (quality).
-_STRICT_STEP1 = _concat(
+STRICT_STEP1_SQL = _concat(
     [
         _flag("office <> ''", "office: error validation notEmpty"),
         _flag("age IS NOT NULL", "age: error validation notNull"),
@@ -132,7 +132,7 @@ _STRICT_STEP1 = _concat(
         _flag("age BETWEEN 0 AND 120", "age: error validation ageInRange"),
     ]
 )
-_STRICT_STEP2 = _concat(
+STRICT_STEP2_SQL = _concat(
     [
         _flag("trim(name) <> ''", "name: error validation notBlank"),
         _flag("address.city IS NOT NULL", "address.city: error validation notNull"),
@@ -145,7 +145,7 @@ SELECT record_id, batch_id,
        CASE WHEN len(e1) > 0 OR len(e2) > 0 THEN 'ko' ELSE 'ok' END AS outcome,
        CAST(CASE WHEN len(e1) > 0 THEN 1 WHEN len(e2) > 0 THEN 2 END AS INTEGER) AS failed_step,
        CASE WHEN len(e1) > 0 THEN e1 WHEN len(e2) > 0 THEN e2 ELSE []::VARCHAR[] END AS errors
-FROM (SELECT record_id, batch_id, {_STRICT_STEP1} AS e1, {_STRICT_STEP2} AS e2 FROM person_raw)
+FROM (SELECT record_id, batch_id, {STRICT_STEP1_SQL} AS e1, {STRICT_STEP2_SQL} AS e2 FROM person_raw)
 """
 
 RULES_TABLE_VALIDATION_SQL = _STRICT_ROWS
