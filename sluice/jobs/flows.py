@@ -66,13 +66,13 @@ def standard_flow(
     }
 
 
-def _require_ok(result: FlowResult) -> FlowResult:
+def require_ok(result: FlowResult) -> FlowResult:
     if result.status != "OK":
         raise RuntimeError(f"dataflow {result.flow} failed: {result.error}")
     return result
 
 
-def _targets(result: FlowResult, sink: str) -> list[Target]:
+def written_targets(result: FlowResult, sink: str) -> list[Target]:
     return [t for t in result.targets if t.sink == sink and t.outcome == "done"]
 
 
@@ -89,9 +89,9 @@ def outcomes_read_back(
     with their messages, read back from the first target of each sink."""
     extra = extra or []
     parts = []
-    for t in _targets(result, ok_sink)[:1]:
+    for t in written_targets(result, ok_sink)[:1]:
         parts.append(t.read(spark).select(*columns, F.lit("ok").alias("outcome"), _no_errors().alias("errors"), *extra))
-    for t in _targets(result, ko_sink):
+    for t in written_targets(result, ko_sink):
         parts.append(t.read(spark).select(*columns, F.lit("ko").alias("outcome"), F.col(errors_col).alias("errors"), *extra))
     return reduce(DataFrame.unionByName, parts)
 
@@ -102,7 +102,7 @@ def person_ingest_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     written as JSON with explicit nulls and read back."""
     out = new_workdir(spark, "person_ingest_flow")
     flow = standard_flow("person_ingest", person_source(data_dir), out)
-    result = _require_ok(run_flow(spark, flow, run_ts=now_utc()))
+    result = require_ok(run_flow(spark, flow, run_ts=now_utc()))
     return outcomes_read_back(spark, result, ["record_id", "batch_id", "name", "age", "office"], extra=["dt"])
 
 
@@ -116,7 +116,7 @@ def run_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     microsecond)."""
     out = new_workdir(spark, "run_timestamp")
     flow = standard_flow("run_timestamp", person_source(data_dir), out, fmt="PARQUET", options={})
-    result = _require_ok(run_flow(spark, flow, run_ts=FIXED_RUN_TS))
+    result = require_ok(run_flow(spark, flow, run_ts=FIXED_RUN_TS))
     rows = outcomes_read_back(spark, result, ["record_id"], extra=["dt"])
     return rows.groupBy("outcome").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("dt").alias("distinct_dt"), F.min("dt").alias("dt")
@@ -147,7 +147,7 @@ def staged_validation_flow(spark: SparkSession, data_dir: str) -> DataFrame:
             {"input": "person_raw", "name": "raw-ko", "paths": [f"{out}/ko"], "format": "PARQUET", "saveMode": "OVERWRITE"},
         ],
     }
-    result = _require_ok(run_flow(spark, flow))
+    result = require_ok(run_flow(spark, flow))
     rows = outcomes_read_back(spark, result, ["record_id", "batch_id"])
     # A rejected row carries the messages of the one step that rejected it.
     step_of = {"office: error validation notEmpty": 1, "age: error validation notNull": 2}
@@ -210,12 +210,12 @@ def multi_source_flow(spark: SparkSession, data_dir: str) -> DataFrame:
             {"input": "raw-ko", "name": "raw-ko", "paths": [f"{out}/ko/{s}" for s in SENDERS], "format": "PARQUET", "saveMode": "OVERWRITE"}
         ],
     }
-    result = _require_ok(run_flow(spark, flow, sources=sources))
+    result = require_ok(run_flow(spark, flow, sources=sources))
     parts = []
     for s in SENDERS:
-        for t in _targets(result, f"ok-{s}"):
+        for t in written_targets(result, f"ok-{s}"):
             parts.append(t.read(spark).select(F.lit(s).alias("source_name"), "record_id", "batch_id", F.lit("ok").alias("outcome"), _no_errors().alias("errors")))
-    for i, t in enumerate(_targets(result, "raw-ko")):
+    for i, t in enumerate(written_targets(result, "raw-ko")):
         sender = t.path.rstrip("/").split("/")[-2]
         parts.append(
             t.read(spark).select(
@@ -270,9 +270,9 @@ def quarantine_routing_flow(spark: SparkSession, data_dir: str) -> DataFrame:
             }
         ],
     }
-    result = _require_ok(run_flow(spark, flow, sources=sources))
+    result = require_ok(run_flow(spark, flow, sources=sources))
     parts = []
-    for t in _targets(result, "raw-ko"):
+    for t in written_targets(result, "raw-ko"):
         pos = int(t.path.rstrip("/").split("/")[-2][len("path"):])
         parts.append(
             t.read(spark).select(F.lit(pos).alias("path_position"), "record_id", "batch_id", F.col("arraycoderrorbyfield").alias("errors"))
@@ -296,9 +296,9 @@ def fanout_write_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     flow = standard_flow("fanout", person_source(data_dir), out, add_dt=False)
     flow["sinks"][0]["paths"] = [f"{out}/a1", f"{out}/a2"]
     flow["sinks"].insert(1, {"input": "person_raw", "name": "copy", "paths": [f"{out}/b"], "format": "PARQUET", "saveMode": "OVERWRITE"})
-    result = _require_ok(run_flow(spark, flow))
+    result = require_ok(run_flow(spark, flow))
     parts = []
-    for i, t in enumerate(_targets(result, "raw-ok") + _targets(result, "copy")):
+    for i, t in enumerate(written_targets(result, "raw-ok") + written_targets(result, "copy")):
         parts.append(t.read(spark).select(F.lit(i + 1).alias("target"), "record_id", "batch_id", "name", "age", "office"))
     return reduce(DataFrame.unionByName, parts)
 
@@ -326,10 +326,10 @@ def format_conversion_flow(spark: SparkSession, data_dir: str) -> DataFrame:
             {"input": "raw-ko", "name": "raw-ko", "paths": [f"{out}/ko"], "format": "JSON", "saveMode": "OVERWRITE", "options": JSON_KEEP_NULLS},
         ],
     }
-    result = _require_ok(run_flow(spark, flow))
-    if _targets(result, "raw-ko"):
+    result = require_ok(run_flow(spark, flow))
+    if written_targets(result, "raw-ko"):
         raise RuntimeError("an unvalidated source must not write quarantine rows")
-    return _targets(result, "raw-ok")[0].read(spark)
+    return written_targets(result, "raw-ok")[0].read(spark)
 
 
 def derive_unvalidated_skip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -348,8 +348,8 @@ def every_add_fields_step(spark: SparkSession, data_dir: str) -> DataFrame:
         {"name": "codes", "type": "add_fields", "params": {"input": "person_raw", "addFields": [{"name": "office_code", "function": "normalizeCode", "fields": ["office"]}]}},
         {"name": "labels", "type": "add_fields", "params": {"input": "person_raw", "addFields": [{"name": "label", "function": "concat", "fields": ["office_code", "name"]}]}},
     ]
-    result = _require_ok(run_flow(spark, flow, catalog=load_catalog(spark, data_dir)))
-    return _targets(result, "raw-ok")[0].read(spark).select("record_id", "batch_id", "office_code", "label", "dt")
+    result = require_ok(run_flow(spark, flow, catalog=load_catalog(spark, data_dir)))
+    return written_targets(result, "raw-ok")[0].read(spark).select("record_id", "batch_id", "office_code", "label", "dt")
 
 
 def step_alias_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -361,7 +361,7 @@ def step_alias_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     flow["sinks"][0]["input"] = "validation_ok"
     flow["sinks"][1]["input"] = "validation_ko"
     flow["sinks"][1]["name"] = "quarantine"
-    result = _require_ok(run_flow(spark, flow))
+    result = require_ok(run_flow(spark, flow))
     return outcomes_read_back(spark, result, ["record_id", "batch_id"], ko_sink="quarantine")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.jobs.common import STANDARD_ERRORS_SQL, STANDARD_PASS_SQL, STANDARD_RULES
-from sluice.jobs.flows import _require_ok, _targets, metadata_flows
+from sluice.jobs.flows import require_ok, written_targets, metadata_flows
 from sluice.jobs.reports import STRICT_STEP1_SQL, STRICT_STEP2_SQL
 from sluice.operators.validate import DEFAULT_DT, DEFAULT_ERRORS
 from sluice.plans.dataflow import run_flow
@@ -23,8 +23,8 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_workdir(spark, "quarantine_replay")
     specs, catalog = metadata_flows(spark, data_dir, out)
     strict = next(s for s in specs if s["name"] == "people_strict")
-    first = _require_ok(run_flow(spark, strict, catalog=catalog))
-    quarantined = _targets(first, "raw-ko")[0].read(spark)
+    first = require_ok(run_flow(spark, strict, catalog=catalog))
+    quarantined = written_targets(first, "raw-ko")[0].read(spark)
     records = quarantined.drop(DEFAULT_DT).withColumnRenamed(DEFAULT_ERRORS, "first_errors")
     replay = {
         "name": "replay",
@@ -37,15 +37,15 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
             {"input": "again_ko", "name": "raw-ko", "paths": [f"{out}/replay"], "format": "PARQUET", "saveMode": "OVERWRITE"},
         ],
     }
-    second = _require_ok(run_flow(spark, replay, catalog=catalog, sources={"quarantined": records}))
-    released = _targets(second, "released")[0].read(spark).select(
+    second = require_ok(run_flow(spark, replay, catalog=catalog, sources={"quarantined": records}))
+    released = written_targets(second, "released")[0].read(spark).select(
         "record_id",
         "batch_id",
         "first_errors",
         F.lit("ok").alias("replay_outcome"),
         F.array().cast("array<string>").alias("replay_errors"),
     )
-    still = _targets(second, "raw-ko")[0].read(spark).select(
+    still = written_targets(second, "raw-ko")[0].read(spark).select(
         "record_id", "batch_id", "first_errors", F.lit("ko").alias("replay_outcome"), F.col(DEFAULT_ERRORS).alias("replay_errors")
     )
     return released.unionByName(still)

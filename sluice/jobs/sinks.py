@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.jobs.common import PERSON_COLUMNS, STANDARD_RULES, person_raw
-from sluice.jobs.flows import JSON_KEEP_NULLS, _require_ok, _targets, person_source, standard_flow
+from sluice.jobs.flows import JSON_KEEP_NULLS, require_ok, written_targets, person_source, standard_flow
 from sluice.operators.validate import plan
 from sluice.plans.dataflow import run_flow
 from sluice.sinks import fs
@@ -31,10 +31,10 @@ def sink_formats(spark: SparkSession, data_dir: str) -> DataFrame:
         {**ok, "name": f"ok-{fmt.lower()}", "format": fmt, "options": JSON_KEEP_NULLS if fmt == "JSON" else {}}
         for fmt in SINK_FORMATS
     ] + flow["sinks"][1:]
-    result = _require_ok(run_flow(spark, flow))
+    result = require_ok(run_flow(spark, flow))
     parts = []
     for fmt in SINK_FORMATS:
-        for t in _targets(result, f"ok-{fmt.lower()}"):
+        for t in written_targets(result, f"ok-{fmt.lower()}"):
             parts.append(t.read(spark).select(F.lit(fmt.lower()).alias("format"), *PERSON_COLUMNS))
     return reduce(DataFrame.unionByName, parts)
 
@@ -53,8 +53,8 @@ def sink_options_null_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     line holds all fourteen keys, nulls written as explicit nulls."""
     out = new_workdir(spark, "sink_options_null_fields")
     flow = standard_flow("null_fields", person_source(data_dir), out)
-    result = _require_ok(run_flow(spark, flow, run_ts=now_utc()))
-    target = _targets(result, "raw-ok")[0]
+    result = require_ok(run_flow(spark, flow, run_ts=now_utc()))
+    target = written_targets(result, "raw-ok")[0]
     lines = spark.read.text(target.path)
     obj = F.from_json("value", "map<string,string>")
     return lines.select(obj.alias("m")).select(
@@ -117,8 +117,8 @@ def quarantine_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     explicit nulls, its run time and reasons; read back with its schema."""
     out = new_workdir(spark, "quarantine_sink")
     flow = standard_flow("quarantine", person_source(data_dir), out)
-    result = _require_ok(run_flow(spark, flow, run_ts=now_utc()))
-    back = _targets(result, "raw-ko")[0].read(spark)
+    result = require_ok(run_flow(spark, flow, run_ts=now_utc()))
+    back = written_targets(result, "raw-ko")[0].read(spark)
     return back.select("record_id", "batch_id", "name", "age", "office", "dt", "arraycoderrorbyfield")
 
 
@@ -135,8 +135,8 @@ def named_output_single_file(spark: SparkSession, data_dir: str) -> DataFrame:
     flow = standard_flow("single", person_source(data_dir), root, add_dt=False)
     flow["sinks"][0]["paths"] = [root]
     flow["sinks"][0]["singleFile"] = True
-    result = _require_ok(run_flow(spark, flow))
-    target = _targets(result, "raw-ok")[0]
+    result = require_ok(run_flow(spark, flow))
+    target = written_targets(result, "raw-ok")[0]
     files = len(fs.data_files(spark, target.path))
     kept = fs.exists(spark, other)
     name = target.path.rstrip("/").split("/")[-1]
@@ -165,8 +165,8 @@ def csv_quarantine_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_workdir(spark, "csv_quarantine_errors")
     flow = standard_flow("csv_errors", person_source(data_dir), out, fmt="CSV", options={"header": True}, add_dt=False)
     flow["sinks"][0] = {**flow["sinks"][0], "format": "PARQUET", "options": {}}
-    result = _require_ok(run_flow(spark, flow))
-    target = _targets(result, "raw-ko")[0]
+    result = require_ok(run_flow(spark, flow))
+    target = written_targets(result, "raw-ko")[0]
     back = spark.read.option("header", True).option("multiLine", True).csv(target.path)
     return back.select(
         F.col("record_id").cast("long").alias("record_id"),
