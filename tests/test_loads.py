@@ -135,3 +135,27 @@ def test_dataflow_stream_runs_the_spec_per_micro_batch(spark, scratch):
     want_ko = {r[0] for r in rows if r[2] is None or r[3] == ""}
     assert {r["record_id"] for r in ko.collect()} == want_ko
     assert "dt" in ok.columns and ok.select("epoch").distinct().count() >= 2
+
+
+def test_dataflow_stream_stops_on_corrupt_input(spark, scratch):
+    from sluice.streaming.ingest import start_dataflow_stream
+
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    # A damaged line made up for the test.
+    with open(f"{landing}/a.json", "w") as f:
+        f.write('{"record_id":1,"age":3,"office":"HQ"}\n{oops\n')
+    flow = {
+        "name": "stream",
+        "sources": [{"name": "landing"}],
+        "transformations": [{"name": "v", "type": "validate_fields", "params": {"input": "landing", "validations": STANDARD}}],
+        "sinks": [
+            {"input": "v_ok", "name": "ok", "paths": [f"{scratch}/out"], "format": "PARQUET", "saveMode": "APPEND"},
+            {"input": "v_ko", "name": "raw-ko", "paths": [f"{scratch}/out"], "format": "PARQUET", "saveMode": "APPEND"},
+        ],
+    }
+    stream = read_stream(spark, landing, "json", "record_id bigint, age bigint, office string", corrupt_col="_corrupt_record")
+    q = start_dataflow_stream(spark, flow, stream, f"{scratch}/ckpt", corrupt_col="_corrupt_record")
+    with pytest.raises(Exception):
+        q.awaitTermination()
+    assert not os.path.exists(f"{scratch}/out")
