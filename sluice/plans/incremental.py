@@ -35,6 +35,7 @@ from sluice.sinks import fs
 
 COMMITS = "_commits"
 COMMIT_SCHEMA = "run_id string, batch_id bigint, committed_at timestamp"
+OUTCOME_SCHEMA = "batch_id bigint, record_id bigint, outcome string, errors array<string>"
 
 
 class StopBeforeCommit(RuntimeError):
@@ -126,8 +127,9 @@ class IncrementalLoad:
         commit.coalesce(1).write.mode("append").json(f"{self.out_dir}/{COMMITS}")
 
     # -- results ------------------------------------------------------------
-    def committed(self, name: str) -> DataFrame:
-        """Committed rows of ``accepted`` or ``quarantine``."""
+    def committed(self, name: str) -> DataFrame | None:
+        """Committed rows of ``accepted`` or ``quarantine`` (None before the
+        first write)."""
         path = f"{self.out_dir}/{name}"
         if not fs.exists(self.spark, path):
             return None
@@ -145,6 +147,8 @@ class IncrementalLoad:
             parts.append(ok.select("batch_id", "record_id", F.lit("ok").alias("outcome"), empty.alias("errors")))
         if ko is not None:
             parts.append(ko.select("batch_id", "record_id", F.lit("ko").alias("outcome"), F.col(DEFAULT_ERRORS).alias("errors")))
+        if not parts:
+            return self.spark.createDataFrame([], OUTCOME_SCHEMA)
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)

@@ -159,3 +159,10 @@ def test_dataflow_stream_stops_on_corrupt_input(spark, scratch):
     with pytest.raises(Exception):
         q.awaitTermination()
     assert not os.path.exists(f"{scratch}/out")
+
+
+def test_outcomes_before_any_load_are_empty(spark, scratch):
+    load = IncrementalLoad(spark, _records(spark), _batches(spark), STANDARD, f"{scratch}/none")
+    out = load.outcomes()
+    assert out.count() == 0
+    assert out.columns == ["batch_id", "record_id", "outcome", "errors"]
