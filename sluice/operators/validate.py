@@ -11,11 +11,16 @@ number of input partitions:
 * accepted rows: ``filter(v1 AND v2 AND ...)`` on the raw verdicts.  Spark
   drops rows whose condition is NULL, which is exactly "passes only when
   TRUE", and plain predicates such as ``office IS NOT NULL`` are pushed to
-  Parquet and ORC scans.
+  Parquet and ORC scans.  Beyond 64 checks the extra verdicts are combined
+  by one flat ``least`` so that the optimizer never nests thousands of
+  conjuncts.
 * rejected rows: ``filter(failed_step IS NOT NULL)`` plus the run timestamp
   and the error list.  The error list is built only for rejected rows, with
   ``array_remove(array(...), '')``, which keeps code generation.
 
+Combined expressions (a step's pass condition, its error list) are written
+as SQL text and parsed once, which keeps planning quick for wide rule sets.
+
 Staged validation (a later step sees only the rows that passed the earlier
 ones) is computed in the same single pass: the failing step of a row is the
 first step whose verdict is not TRUE, and the row carries that step's
