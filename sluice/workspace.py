@@ -11,8 +11,10 @@ machine, gets a fresh temporary folder when the setting is missing.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 import tempfile
 import uuid
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,17 +31,20 @@ class WorkspaceError(RuntimeError):
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise WorkspaceError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="sluice-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        root = _local_root()
     return root.rstrip("/")
 
 
+@lru_cache(maxsize=1)
+def _local_root() -> str:
+    """One temporary folder per Python process, for sessions on one machine."""
+    return tempfile.mkdtemp(prefix="sluice-")
+
+
 def new_workdir(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run of one job under the shared root."""
     return f"{work_root(spark)}/sluice/{label}-{uuid.uuid4().hex[:12]}"
