@@ -8,10 +8,11 @@ own (optimal densification).  Bands of bins make buckets.
 In a bucket the member with the least id is the centre and all others are
 compared with it, so a bucket gives no more pairs than members.  Every
 candidate is confirmed on the full sets.  Buckets with one centre form a
-family.  Where a family is still in several parts afterwards, the members
-outside its largest part are compared with the rest of it, as far as two bits
-of every bin allow the wanted similarity.  So no link is lost to the shape of
-the pairs.
+family.  Where a family is still in several parts afterwards, its members are seen as
+changes to the centre.  A member that the centre is not similar to can only be
+similar to one that shares an added run of words with it, or whose numbers of
+added and missing runs are small enough.  Such pairs are compared as well, so no
+link is lost to the shape of the first ones.
 
 Documents without words have no set and link with nothing.
 """
@@ -151,6 +152,26 @@ def _may_reach(percent: int):
     return (100 * F.least(x("n"), y("n")) >= percent * F.greatest(x("n"), y("n"))) & (equal / BINS >= p - 5.5 * F.sqrt(p * (1 - p) / own))
 
 
+def _changes(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Members (family, id, ...) with the shingles that their family's centre
+    lacks (added), and how many of the centre's they lack (missing)."""
+
+    def compare(batches):
+        for batch in batches:
+            added, missing = [], []
+            for own, centre in zip(batch.column("own"), batch.column("centre")):
+                own, centre = np.frombuffer(own.as_buffer(), np.uint64), np.frombuffer(centre.as_buffer(), np.uint64)
+                new = np.setdiff1d(own, centre, assume_unique=True)
+                added.append(new.view(np.int64))
+                missing.append(len(centre) - (len(own) - len(new)))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), pa.array(added, pa.list_(pa.int64())), pa.array(missing, pa.int64())], [*names, "added", "missing"])
+
+    names = members.columns
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in members.schema)
+    both = members.join(sets.withColumnRenamed("shingles", "own"), "id").join(sets.select(F.col("id").alias("family"), F.col("shingles").alias("centre")), "family")
+    return both.mapInArrow(compare, f"{fields}, added array<bigint>, missing bigint")
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row: id, n_shingles (size of the set of runs of ``size`` words),
     component_id (smallest id reachable over links of ``percent`` similarity or
@@ -176,11 +197,19 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
     left = families.join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
     parts = left.groupBy("family", "component").agg(F.count(F.lit(1)).alias("held"))
     split = parts.groupBy("family").agg(F.count(F.lit(1)).alias("parts"), F.max(F.struct("held", "component"))["component"].alias("largest")).where("parts > 1")
-    left = stored(left.join(split.select("family", "largest"), "family"), "split-families")
-    x, y = left.where("component <> largest and id <> family").alias("x"), left.where("id <> family").alias("y")
-    once = (F.col("y.component") == F.col("y.largest")) | (F.col("x.id") < F.col("y.id"))
-    met = x.join(y, (F.col("x.family") == F.col("y.family")) & (F.col("x.component") != F.col("y.component")) & once & _may_reach(percent))
-    more = stored(met.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct(), "pairs")
+    left = left.join(split.select("family", "largest"), "family").where("id <> family")
+    left = stored(_changes(left, sets), "changes")
+    x, y = left.where("component <> largest"), left
+    # every pair between parts has a member outside the largest one
+    once = (F.col("x.component") != F.col("y.component")) & ((F.col("y.component") == F.col("y.largest")) | (F.col("x.id") < F.col("y.id")))
+    same = F.col("x.family") == F.col("y.family")
+    by_run = [t.withColumn("run", F.explode("added")).drop("added").alias(c) for t, c in ((x, "x"), (y, "y"))]
+    shared_run = by_run[0].join(by_run[1], same & (F.col("x.run") == F.col("y.run")) & once & _may_reach(percent))
+    apart = F.size("x.added") + F.size("y.added") + F.abs(F.col("x.missing") - F.col("y.missing"))
+    few = (100 + percent) * apart <= (100 - percent) * (F.col("x.n") + F.col("y.n"))
+    few_changes = x.alias("x").join(y.alias("y"), same & few & once & _may_reach(percent))
+    pair = [F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")]
+    more = stored(shared_run.select(pair).union(few_changes.select(pair)).distinct(), "pairs")
     joined = components(links.unionByName(_confirmed(more, sets, percent)))
 
     named = classes.select("set_a", "set_b", "class").join(joined.withColumnRenamed("id", "class"), "class", "left")
