@@ -15,7 +15,7 @@ import zlib
 import numpy as np
 
 LANES = 1024
-SCALE_BITS = 20
+SCALE_BITS = 18
 SECTION_STEPS = 256  # a checkpoint after so many tokens of every lane
 _LOW = np.uint64(1 << 31)
 _HEAD = struct.Struct("<4sQI")  # format, tokens, sections
@@ -66,8 +66,8 @@ class Coder:
             full = x >= f << room
             words.append((x[full] & low32).astype("<u4"))
             x = np.where(full, x >> np.uint64(32), x)
-            whole, rest = np.divmod(x, f)
-            state[: len(f)] = (whole << bits) + rest + c
+            whole = x // f
+            state[: len(f)] = (whole << bits) + (x - whole * f) + c
         data = np.concatenate([np.zeros(0, "<u4"), *reversed(words)]).tobytes()
         data = state.astype("<u8").tobytes() + data
         return _SECTION.pack(len(data) // 4, zlib.crc32(data), zlib.crc32(ids.astype("<u4").tobytes())), data

@@ -32,7 +32,7 @@ BLOCK_TOKENS = 1 << 20
 def token_blocks(docs: DataFrame, tokenizer: str, end_id: int, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
     """Uncoded blocks of (doc_id, text) rows in order of doc_id: file and
     block number, the documents' ids and lengths, and the token ids.  The last
-    row of a file has block -1 and the file's count of every token id."""
+    row of a file has block -1 and the file's counts of its token ids."""
 
     def build(batches):
         table, part, number = encoder(tokenizer), TaskContext.get().partitionId(), 0
@@ -41,14 +41,14 @@ def token_blocks(docs: DataFrame, tokenizer: str, end_id: int, block_tokens: int
         names, sizes, tokens, held = [], [], [], 0
 
         def row(block, doc_ids, lengths, ids, total):
-            columns = [pa.array([part], pa.int32()), pa.array([block], pa.int32()), doc_ids, lengths, pa.array([ids], pa.binary()), total]
+            columns = [pa.array([part], pa.int32()), pa.array([block], pa.int32()), doc_ids, lengths, pa.array([ids], pa.binary()), pa.array([total], pa.map_(pa.int32(), pa.int64()))]
             return pa.RecordBatch.from_arrays(columns, ["file", "block", "doc_ids", "lengths", "ids", "counts"])
 
         def flush():
             ids = np.concatenate(tokens)
             counts[:] += np.bincount(ids, minlength=len(counts))
             listed = pa.chunked_array(names).combine_chunks()
-            return row(number, pa.ListArray.from_arrays([0, len(listed)], listed), pa.array([np.concatenate(sizes)]), ids.astype(width).tobytes(), pa.array([None], pa.list_(pa.int64())))
+            return row(number, pa.ListArray.from_arrays([0, len(listed)], listed), pa.array([np.concatenate(sizes)]), ids.astype(width).tobytes(), None)
 
         for b in by_text_bytes(batches, "text", 3 * block_tokens):
             ids, lengths = table.encode(text_of(b, "text"))
@@ -61,14 +61,14 @@ def token_blocks(docs: DataFrame, tokenizer: str, end_id: int, block_tokens: int
                 names, sizes, tokens, held, number = [], [], [], 0, number + 1
         if held:
             yield flush()
-        yield row(-1, pa.array([None], pa.list_(kind)), pa.array([None], pa.list_(pa.int64())), None, pa.array([counts]))
+        yield row(-1, pa.array([None], pa.list_(kind)), pa.array([None], pa.list_(pa.int64())), None, [(i, int(counts[i])) for i in np.flatnonzero(counts).tolist()])
 
     from pyspark.sql.pandas.types import to_arrow_type
 
     field = docs.schema["doc_id"]
     kind = to_arrow_type(field.dataType)
     ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    return ordered.mapInArrow(build, f"file int, block int, doc_ids array<{field.dataType.simpleString()}>, lengths array<bigint>, ids binary, counts array<bigint>")
+    return ordered.mapInArrow(build, f"file int, block int, doc_ids array<{field.dataType.simpleString()}>, lengths array<bigint>, ids binary, counts map<int,bigint>")
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> None:
@@ -76,7 +76,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_col
     their shared frequencies under path."""
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     blocks = stored(token_blocks(texts, tokenizer, end_id), "token-blocks")
-    totals = blocks.where("block = -1").select(F.posexplode("counts").alias("token_id", "n")).where("n > 0")
+    totals = blocks.where("block = -1").select(F.explode("counts").alias("token_id", "n"))
     totals = totals.groupBy("token_id").agg(F.sum("n").alias("n")).collect()  # one row per id of the vocabulary
     counts = np.zeros(1 + max((r["token_id"] for r in totals), default=0), np.int64)
     for r in totals:
