@@ -10,7 +10,8 @@ groups that fill a noticeable part of a shard are items of their own, and all
 others are gathered by hash into cells, apart by the length of their texts.
 Cells come in sizes that halve from level to level and are placed from the
 largest to the smallest, so the last ones even out what the first ones left.
-A group larger than a shard is split into parts by document id.
+A group larger than a shard is split by document id into as many parts as there
+are shards.
 
 Null texts form one group of no bytes and no tokens.
 """
@@ -65,7 +66,7 @@ def balanced_shards(docs: DataFrame, shards: int = 40, weights: tuple[float, flo
 
     # at most 64 groups per shard and dimension; each gets a number for every part it is split into
     large = rows.groupBy("_group").agg(share.alias("share")).where(F.col("share") > 1 / 64).collect()
-    parts = [1 if r["share"] <= 1 else int(np.ceil(2 * r["share"])) for r in large]
+    parts = [1 if r["share"] <= 1 else shards for r in large]
     first = LEVELS * CLASSES * CELLS + np.cumsum([0, *parts])
     known = spark.createDataFrame([(r["_group"], int(f), p) for r, f, p in zip(large, first, parts)], "_group long, _first long, _parts int")
 
