@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-TEXT_BYTES = 8_000_000
+TEXT_BYTES = 6_000_000
+HASHED_BYTES = 1_500_000  # for steps that hold several 8-byte numbers for every byte
 
 
 def by_text_bytes(batches: Iterator[pa.RecordBatch], column: str, most: int = TEXT_BYTES) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.llm.batches import by_text_bytes, text_of
+from sluice.llm.batches import HASHED_BYTES, by_text_bytes, text_of
 from sluice.llm.hashing import NOT_ALPHANUMERIC, hashed_words, window_hashes
 from sluice.llm.storage import stored
 
@@ -67,7 +67,7 @@ def _windows(texts: DataFrame, sizes: list[int], wanted: np.ndarray | None) -> D
     mask = np.uint64((1 << FILTER_BITS) - 1)
 
     def find(batches):
-        for b in by_text_bytes(batches, "text", 4_000_000):
+        for b in by_text_bytes(batches, "text", HASHED_BYTES):
             for size, text, place, hashes, at, slot, values in template_windows(text_of(b, "text"), sizes):
                 if wanted is not None:
                     low = (hashes & mask).astype(np.int64)
@@ -90,7 +90,7 @@ def _rows(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 def _word_counts(texts: DataFrame) -> DataFrame:
     def count(batches):
-        for b in by_text_bytes(batches, "text", 4_000_000):
+        for b in by_text_bytes(batches, "text", HASHED_BYTES):
             n = np.diff(hashed_words(text_of(b, "text"), NOT_ALPHANUMERIC).border)
             yield pa.RecordBatch.from_arrays([*b.columns, pa.array(n)], [*b.schema.names, "n_words"])
 

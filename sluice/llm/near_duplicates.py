@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.batches import by_text_bytes, text_of
+from sluice.llm.batches import HASHED_BYTES, by_text_bytes, text_of
 from sluice.llm.components import components
 from sluice.llm.hashing import SPACE, hashed_words, mixed, window_hashes
 from sluice.llm.storage import stored
@@ -91,7 +91,7 @@ def _sketches(texts: DataFrame, size: int) -> DataFrame:
     kind = texts.schema["id"].dataType.simpleString()
 
     def sketch(batches):
-        for b in by_text_bytes(batches, "text", 4_000_000):
+        for b in by_text_bytes(batches, "text", HASHED_BYTES):
             hashes, border = shingle_sets(text_of(b, "text"), size)
             n = np.diff(border)
             some = np.flatnonzero(n)
@@ -108,7 +108,7 @@ def _sets(texts: DataFrame, size: int) -> DataFrame:
     """(id, shingles): the texts' sets as bytes, each once per id."""
 
     def sets(batches):
-        for b in by_text_bytes(batches, "text", 4_000_000):
+        for b in by_text_bytes(batches, "text", HASHED_BYTES):
             hashes, border = shingle_sets(text_of(b, "text"), size)
             parts = [hashes[s:e].tobytes() for s, e in zip(border[:-1], border[1:])]
             yield pa.RecordBatch.from_arrays([b.column("id"), pa.array(parts, pa.binary())], ["id", "shingles"])

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.batches import by_text_bytes, text_of
+from sluice.llm.batches import HASHED_BYTES, by_text_bytes, text_of
 from sluice.llm.hashing import SPACE, hashed_words
 
 PASSAGE_WORDS = 32
@@ -123,7 +123,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCS, id_col:
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).join(F.broadcast(chosen), "id")
 
     def describe(batches):
-        for b in by_text_bytes(batches, "text", 4_000_000):
+        for b in by_text_bytes(batches, "text", HASHED_BYTES):
             x, border = passages(text_of(b, "text"))
             parts = [x[a:e].astype("<f2").tobytes() for a, e in zip(border[:-1], border[1:])]
             yield pa.RecordBatch.from_arrays([b.column("id").cast(pa.string()), b.column("label"), pa.array(parts, pa.binary())], ["id", "label", "x"])
@@ -141,7 +141,7 @@ def score_quality(docs: DataFrame, model: Model | None, text_col: str = "text")
     likelier) appended."""
 
     def score(batches):
-        for b in by_text_bytes(batches, text_col, 4_000_000):
+        for b in by_text_bytes(batches, text_col, HASHED_BYTES):
             if model is None:
                 scores = np.full(b.num_rows, 0.5)
             else:

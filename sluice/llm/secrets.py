@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.batches import by_text_bytes, text_of
+from sluice.llm.batches import HASHED_BYTES, by_text_bytes, text_of
 
 KINDS = ["assign", "access", "hex", "learned"]
 ASSIGN = re.compile(rb"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I)
@@ -187,7 +187,7 @@ def train(docs: DataFrame, sample: int = SAMPLE_DOCS, id_col: str = "doc_id", te
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).join(F.broadcast(chosen), "id")
 
     def label(batches):
-        for b in by_text_bytes(batches, "text", 4_000_000):
+        for b in by_text_bytes(batches, "text", HASHED_BYTES):
             chunk = Chunk(text_of(b, "text"))
             found = chunk.patterns()
             values = found[(found[:, 1] > 0) | ~np.isin(found[:, 2], found[found[:, 1] == 2][:, 2])]
@@ -228,7 +228,7 @@ def find_secrets(docs: DataFrame, detector: Detector | None, id_col: str = "doc_
     kind = docs.schema[id_col].dataType.simpleString()
 
     def find(batches):
-        for b in by_text_bytes(batches, "text", 4_000_000):
+        for b in by_text_bytes(batches, "text", HASHED_BYTES):
             chunk, found = scan(text_of(b, "text"), detector)
             text = chunk.text_of(found[:, 0])
             counts = [np.bincount(text[found[:, 1] == k], minlength=b.num_rows) for k in range(3)]
@@ -249,7 +249,7 @@ def redact_secrets(docs: DataFrame, detector: Detector | None, mark: str = "[sec
     overlapping secrets give one mark."""
 
     def redact(batches):
-        for b in by_text_bytes(batches, text_col, 4_000_000):
+        for b in by_text_bytes(batches, text_col, HASHED_BYTES):
             chunk, found = scan(text_of(b, text_col), detector)
             column = b.column(text_col)
             if len(found):
