@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions.catalog import Catalog
+from sluice.operators.validate import taken_names
 
 log = logging.getLogger(__name__)
 
@@ -43,6 +44,19 @@ class DerivationError(ValueError):
     """A derivation cannot be planned."""
 
 
+def _one_call(sql: str) -> bool:
+    """True if the text is one function call with nothing around it.  Text with
+    quotes is left to Spark, as brackets inside them mean nothing."""
+    if not re.match(r"^\w+\s*\(", sql) or re.search("['\"`]", sql):
+        return False
+    depth = 0
+    for i, c in enumerate(sql):
+        depth += (c == "(") - (c == ")")
+        if c == ")" and depth == 0:
+            return i == len(sql) - 1
+    return False
+
+
 def _group_window(sql: str) -> tuple[str, list[str]] | None:
     from sluice.functions.catalog import split_fields
 
@@ -50,7 +64,7 @@ def _group_window(sql: str) -> tuple[str, list[str]] | None:
     if not m:
         return None
     agg, keys = m.group("agg"), m.group("keys")
-    if _ORDERED.search(keys) or _ORDERED.search(agg):
+    if _ORDERED.search(keys) or _ORDERED.search(agg) or not _one_call(agg):
         return None
     return agg, split_fields(keys)
 
@@ -82,7 +96,7 @@ def add_fields(
     out = df
     for e in entries:
         name = e["name"]
-        if name in out.columns:
+        if taken_names(out, [name]):
             raise DerivationError(f"derived column '{name}' already exists in the input")
         sql = catalog.bind(e["function"], e.get("fields"), e.get("additional"), run_ts)
         grouped = _group_window(sql)

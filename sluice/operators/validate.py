@@ -222,12 +222,22 @@ def error_list(checks: Sequence[RuleCheck]) -> Column:
     dominates planning for wide rule sets."""
     if not checks:
         return F.array().cast("array<string>")
+    # one rule with two arguments gives the same message twice
+    once = F.array_distinct if len({c.message for c in checks}) < len(checks) else (lambda messages: messages)
     session = SparkSession.getActiveSession()
     if session is not None and session.conf.get("spark.sql.parser.escapedStringLiterals", "false") == "true":
         parts = [F.when(F.coalesce(c.verdict, F.lit(False)), F.lit("")).otherwise(F.lit(c.message)) for c in checks]
-        return F.array_remove(F.array(*parts), "")
+        return once(F.array_remove(F.array(*parts), ""))
     items = ", ".join(f"CASE WHEN coalesce(({c.sql}), false) THEN '' ELSE {_sql_string(c.message)} END" for c in checks)
-    return F.expr(f"array_remove(array({items}), '')")
+    return once(F.expr(f"array_remove(array({items}), '')"))
+
+
+def taken_names(df: DataFrame, names: Sequence[str]) -> list[str]:
+    """The names that df's columns already have, as the session compares them."""
+    exact = df.sparkSession.conf.get("spark.sql.caseSensitive", "false") == "true"
+    fold = str if exact else str.lower
+    held = {fold(c) for c in df.columns}
+    return [n for n in names if fold(n) in held]
 
 
 @dataclass
@@ -311,7 +321,7 @@ class Validation:
     ) -> DataFrame:
         """Rows failing a check, once each: input columns, the run time and
         the messages of the step that rejected them."""
-        clash = [c for c in (dt_col, errors_col) if c in self.df.columns]
+        clash = taken_names(self.df, [dt_col, errors_col])
         if clash:
             raise ValidationError(
                 f"input already has column(s) {clash}; rename the quarantine's audit columns"

@@ -54,6 +54,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+import re
 import warnings
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -64,7 +65,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.catalog import Catalog, CatalogError
 from sluice.operators.derive import DerivationError, add_fields
-from sluice.operators.validate import DEFAULT_DT, DEFAULT_ERRORS, Validation, plan
+from sluice.operators.validate import DEFAULT_DT, DEFAULT_ERRORS, Validation, plan, taken_names
 from sluice.sinks import fs
 from sluice.sinks.write import SAVE_MODES, Target, target_path, write_target
 from sluice.sources.read import LoadedSource, read_source
@@ -108,6 +109,26 @@ def _need(obj: Mapping[str, Any], keys: Sequence[str], what: str) -> None:
         raise SpecError(f"{what} lacks key(s) {missing}")
 
 
+def _overlap(a: str, b: str) -> bool:
+    """True if one path is the other or lies below it."""
+    a, b = (re.sub(r"^file:/+", "/", p).rstrip("/") + "/" for p in (a, b))
+    return a.startswith(b) or b.startswith(a)
+
+
+def _shared_targets(flows: Sequence[Mapping[str, Any]]) -> dict[int, str]:
+    """Flows, by position, with a target that overlaps one of another flow."""
+    targets = [(i, target_path(p, s["name"], str(s["format"]))) for i, fl in enumerate(flows) for s in fl["sinks"] if {"name", "paths", "format"} <= set(s) for p in s["paths"]]
+    ordered = sorted((re.sub(r"^file:/+", "/", t).rstrip("/") + "/", i, t) for i, t in targets)
+    shared: dict[int, str] = {}
+    for k, (path, i, t) in enumerate(ordered):
+        for below, j, _ in ordered[k + 1 :]:
+            if not below.startswith(path):
+                break
+            if i != j:
+                shared[i] = shared[j] = t
+    return shared
+
+
 def _add_fields_list(params: Mapping[str, Any]) -> list[Mapping[str, Any]]:
     if "addFields" in params:
         return list(params["addFields"])
@@ -244,6 +265,21 @@ class Dataflow:
                     f"quarantine sink '{q['name']}' has {len(q['paths'])} path(s) for {len(self.source_names)} sources"
                 )
 
+        self._check_routes()
+        for src in flow["sources"]:
+            hit = next((t for t in seen_targets if src["name"] not in self.given and _overlap(str(src["path"]), t)), None)
+            if hit:
+                raise SpecError(f"target '{hit}' overlaps the path of source '{src['name']}'")
+
+    def _check_routes(self) -> None:
+        """Every validated source needs a place for its rejected rows."""
+        if any(q["name"] == QUARANTINE_NAME for q in self.quarantine_sinks):
+            return
+        covered = {self.resolve(str(q["input"])[: -len("_ko")] + "_ok", "_ok") for q in self.quarantine_sinks}
+        left = sorted({st.source for st in self.steps if st.kind == VALIDATE} - covered)
+        if left:
+            raise SpecError(f"rejected rows of {left} have no quarantine sink")
+
     def _is_quarantine(self, sink: Mapping[str, Any]) -> bool:
         if sink["name"] == QUARANTINE_NAME:
             return True
@@ -303,7 +339,7 @@ class FlowPlan:
         f = self.flow
         vsteps = [st for st in f.steps if st.kind == VALIDATE and st.source == src]
         if vsteps:
-            clash = [c for c in (f.dt_col, f.errors_col) if c in df.columns]
+            clash = taken_names(df, [f.dt_col, f.errors_col])
             if clash:
                 raise SpecError(f"source '{src}' already has column(s) {clash}; rename the quarantine's audit columns")
             v = plan(df, [st.params.get("validations", []) for st in vsteps], f.catalog, f.run_ts)
@@ -357,7 +393,7 @@ class FlowPlan:
                         if obs is not None and out.outcome == "done":
                             accepted_counts[src] = int(obs.get["rows"])
                         result.targets.append(out)
-            rejected_count = 0
+            rejected_counts: dict[str, int] = {}
             for sink in f.quarantine_sinks:
                 for src, path in self._quarantine_routes(sink):
                     obs = Observation()
@@ -365,10 +401,10 @@ class FlowPlan:
                     out = write_target(spark, rows, sink, path, f.part)
                     if out.outcome == "done":
                         out.rows = int(obs.get["rows"])
-                        rejected_count += out.rows
+                        rejected_counts[src] = out.rows  # the same rows at each of its paths
                     result.targets.append(out)
             result.accepted_rows = sum(accepted_counts.values()) if accepted_counts else None
-            result.rejected_rows = rejected_count
+            result.rejected_rows = sum(rejected_counts.values())
             return result
         finally:
             for path in staged:
@@ -437,12 +473,17 @@ def run_all(
     cat = spec_catalog(spec, catalog)
     ts = run_ts or _dt.datetime.now(_dt.timezone.utc)
 
-    def one(fl: Mapping[str, Any]) -> FlowResult:
+    shared = _shared_targets(flows)
+
+    def one(i: int) -> FlowResult:
+        fl = flows[i]
+        if i in shared:
+            return FlowResult(str(fl["name"]), "ERROR", error=f"SpecError: target '{shared[i]}' is also written by another dataflow")
         spark.sparkContext.setLocalProperty("spark.scheduler.pool", f"flow-{fl['name']}")
         return run_flow(spark, fl, cat, ts, sources)
 
     with ThreadPoolExecutor(max_workers=max(1, max_parallel)) as pool:
-        return list(pool.map(one, flows))
+        return list(pool.map(one, range(len(flows))))
 
 
 def results_frame(spark: SparkSession, results: Sequence[FlowResult]) -> DataFrame:
