@@ -198,11 +198,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
     parts = left.groupBy("family", "component").agg(F.count(F.lit(1)).alias("held"))
     split = parts.groupBy("family").agg(F.count(F.lit(1)).alias("parts"), F.max(F.struct("held", "component"))["component"].alias("largest")).where("parts > 1")
     left = left.join(split.select("family", "largest"), "family").where("id <> family")
-    left = stored(_changes(left, sets).withColumn("more", F.size("added")), "changes")
+    inside = left.groupBy("id").agg(F.collect_set("family").alias("families"))
+    left = stored(_changes(left.join(inside, "id"), sets).withColumn("more", F.size("added")), "changes")
     x, y = left.where("component <> largest"), left
     # every pair between parts has a member outside the largest one
     once = (F.col("x.component") != F.col("y.component")) & ((F.col("y.component") == F.col("y.largest")) | (F.col("x.id") < F.col("y.id")))
-    same = F.col("x.family") == F.col("y.family")
+    # members that share several families are compared in the least one
+    same = (F.col("x.family") == F.col("y.family")) & (F.col("x.family") == F.array_min(F.array_intersect("x.families", "y.families")))
     # the least that two sets of changes can differ by
     near = (100 + percent) * (F.abs(F.col("x.more") - F.col("y.more")) + F.abs(F.col("x.missing") - F.col("y.missing"))) <= (100 - percent) * (F.col("x.n") + F.col("y.n"))
     by_run = [t.select("*", F.explode("added").alias("run")).drop("added").alias(c) for t, c in ((x, "x"), (y, "y"))]
