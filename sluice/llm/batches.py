@@ -24,6 +24,7 @@ def by_text_bytes(batches: Iterator[pa.RecordBatch], column: str, most: int = TE
         cuts = np.flatnonzero(np.diff(part)) + 1
         for a, b in zip([0, *cuts], [*cuts, batch.num_rows]):
             yield batch.slice(a, b - a)
+        pa.default_memory_pool().release_unused()  # a worker would keep about 100 MB while it waits
 
 
 def text_of(batch: pa.RecordBatch, column: str) -> pa.StringArray:
