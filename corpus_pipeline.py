@@ -62,8 +62,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 1024 tokens."""
-    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
+    """Pack the documents into sequences of 1024 tokens, with the token ids."""
+    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), keep_ids=True)
 
 
 STAGES = [
