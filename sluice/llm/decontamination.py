@@ -4,7 +4,9 @@ Texts are brought to a template: numbers, units after numbers and names inside
 sentences become typed placeholders.  Windows of five template words are joined
 by hash between documents and items.  What stood in the placeholders is
 compared afterwards: a question with new values still maps each old value to
-one new value, while windows that agree by chance do not.
+one new value, while windows that agree by chance do not.  This is judged for
+each alignment (a window's place in the document minus its place in the item),
+since an item that repeats itself also matches its own copy at other places.
 
 An item shorter than a window is matched as a whole.  Items and documents
 without words match nothing; repeated rows each give their own rows.
@@ -14,7 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.llm.batches import HASHED_BYTES, by_text_bytes, text_of
@@ -98,6 +100,33 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, f"row bigint, id {kind}, text string, n_words bigint")
 
 
+def _one_to_one(pairs: Column) -> Column:
+    return (F.size(pairs) == F.size(F.array_distinct(pairs["asked"]))) & (F.size(pairs) == F.size(F.array_distinct(pairs["held"])))
+
+
+def _changed(pairs: Column) -> Column:
+    return F.exists(pairs, lambda p: p["asked"] != p["held"])
+
+
+def _occurrence(parts: Column) -> Column:
+    """The first part joined by every later one that adds words of the item and
+    keeps old and new values one-to-one; words added to or left out of a copy
+    split it into such parts."""
+    fields = ["start_word", "end_word", "words", "pairs"]
+
+    def join(o, p):
+        both = F.struct(
+            F.least(o["start_word"], p["start_word"]).alias("start_word"),
+            F.greatest(o["end_word"], p["end_word"]).alias("end_word"),
+            F.array_union(o["words"], p["words"]).alias("words"),
+            F.array_union(o["pairs"], p["pairs"]).alias("pairs"),
+        )
+        return F.when((F.size(both["words"]) > F.size(o["words"])) & _one_to_one(both["pairs"]), both).otherwise(o)
+
+    first = F.element_at(parts, 1)
+    return F.aggregate(parts, F.struct(*(first[f].alias(f) for f in fields)), join)
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, least: float = 0.6, id_col: str = "doc_id", item_col: str = "item_id", text_col: str = "text") -> DataFrame:
     """One row per document and item that it holds: ids, coverage (part of the
     item's words inside shared windows; ``least`` at least), start_word and
@@ -116,18 +145,22 @@ def find_leaks(docs: DataFrame, items: DataFrame, least: float = 0.6, id_col: st
     wanted = np.packbits(wanted, bitorder="little")
 
     met = _windows(_rows(docs, id_col, text_col), sizes, wanted).join(asked, ["hash", "size"])
-    # windows of one item that lie close together are one occurrence
+    # windows of one item that lie close together may be one occurrence
     order = Window.partitionBy("row", "item").orderBy("place", "at")
     far = F.coalesce(F.col("place") - F.lag("place").over(order) > F.col("n_words"), F.lit(True))
     runs = met.withColumn("run", F.sum(far.cast("int")).over(order))
-    pairs = F.flatten(F.collect_set(F.arrays_zip("asked", "held")))
-    found = runs.groupBy("row", "id", "item", "item_id", "n_words", "run").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list(F.sequence("at", F.col("at") + F.col("size") - 1))))).alias("covered"),
+    aligned = runs.groupBy("row", "id", "item", "item_id", "n_words", "run", (F.col("place") - F.col("at")).alias("shift")).agg(
+        F.array_distinct(F.flatten(F.collect_list(F.sequence("at", F.col("at") + F.col("size") - 1)))).alias("words"),
         F.min("place").alias("start_word"),
         F.max(F.col("place") + F.col("size")).alias("end_word"),
-        F.array_distinct(pairs).alias("pairs"),
+        F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("asked", "held")))).alias("pairs"),
     )
-    one_to_one = (F.size("pairs") == F.size(F.array_distinct("pairs.asked"))) & (F.size("pairs") == F.size(F.array_distinct("pairs.held")))
-    kept = found.withColumn("coverage", F.col("covered") / F.col("n_words")).where((F.col("coverage") >= least) & one_to_one)
-    best = F.max_by(F.struct("coverage", "start_word", "end_word", F.exists("pairs", lambda p: p["asked"] != p["held"]).alias("changed")), F.struct("coverage", -F.col("start_word"))).alias("b")
+    part = F.struct((-F.size("words")).alias("order"), _changed(F.col("pairs")).alias("changed"), "start_word", "end_word", "words", "pairs")
+    found = aligned.where(_one_to_one(F.col("pairs"))).groupBy("row", "id", "item", "item_id", "n_words", "run").agg(F.array_sort(F.collect_list(part)).alias("parts"))
+    # begin with the longest part, or with the longest one without new values
+    unchanged_first = F.concat(F.filter("parts", lambda p: ~p["changed"]), F.filter("parts", lambda p: p["changed"]))
+    found = found.select("row", "id", "item", "item_id", "n_words", F.explode(F.array(_occurrence(F.col("parts")), _occurrence(unchanged_first))).alias("o"))
+    found = found.select("row", "id", "item", "item_id", (F.size("o.words") / F.col("n_words")).alias("coverage"), "o.start_word", "o.end_word", _changed(F.col("o.pairs")).alias("changed"))
+    kept = found.where(F.col("coverage") >= least)
+    best = F.max_by(F.struct("coverage", "start_word", "end_word", "changed"), F.struct("coverage", ~F.col("changed"), -F.col("start_word"))).alias("b")
     return kept.groupBy("row", "id", "item", "item_id").agg(best).select(F.col("id").alias(id_col), F.col("item_id").alias(item_col), "b.*")
