@@ -8,6 +8,10 @@ one new value, while windows that agree by chance do not.  This is judged for
 each alignment (a window's place in the document minus its place in the item),
 since an item that repeats itself also matches its own copy at other places.
 
+Windows with more placeholders than words would match too much.  Items have
+them by their own words instead, so that copies of lists of numbers or names
+are found when they are unchanged there.
+
 An item shorter than a window is matched as a whole.  Items and documents
 without words match nothing; repeated rows each give their own rows.
 """
@@ -33,10 +37,13 @@ _DIGIT = np.array([chr(b).isdigit() and b < 0x80 for b in range(256)])
 _SENTENCE = np.isin(np.arange(256), [ord(c) for c in ".!?:\n"])
 
 
-def template_windows(texts: pa.StringArray, sizes: list[int]):
-    """Windows of template words: text number, place of the first word, size,
-    hash, and the hashes of the words behind placeholders.  Windows with more
-    placeholders than words are left out."""
+def template_windows(texts: pa.StringArray, sizes: list[int], every: bool):
+    """Windows of words: size, whether they are hashed by their own words
+    (exact) and not by template words, text number, place of the first word,
+    hash, number of the first word, and for all words whether they are
+    placeholders and their hashes.  Exact are windows with more placeholders
+    than words; with ``every``, all windows also come as exact ones, as other
+    surroundings can turn names into words."""
     w = hashed_words(texts, NOT_ALPHANUMERIC)
     units = hashed_words(pa.array(UNITS), NOT_ALPHANUMERIC).hash
     digits = np.concatenate([[0], np.cumsum(_DIGIT[w.raw])])
@@ -55,22 +62,21 @@ def template_windows(texts: pa.StringArray, sizes: list[int]):
     slots = np.concatenate([[0], np.cumsum(slot)])
     text_at = np.repeat(np.arange(len(texts)), np.diff(w.border))
     for size in sizes:
-        hashes = window_hashes(canon, size)
-        at = np.arange(len(hashes))
-        fits = text_at[at] == text_at[at + size - 1] if len(at) else np.zeros(0, bool)
-        fits &= 2 * (slots[size:] - slots[:-size])[: len(at)] <= size
-        at = at[fits]
-        yield size, text_at[at], at - w.border[text_at[at]], hashes[at], at, slot, w.hash
+        at = np.arange(max(0, len(canon) - size + 1))
+        at = at[text_at[at] == text_at[at + size - 1]]
+        dense = 2 * (slots[at + size] - slots[at]) > size
+        for exact, words, chosen in ((False, canon, at[~dense]), (True, w.hash, at if every else at[dense])):
+            yield size, exact, text_at[chosen], chosen - w.border[text_at[chosen]], window_hashes(words, size)[chosen], chosen, slot, w.hash
 
 
 def _windows(texts: DataFrame, sizes: list[int], wanted: np.ndarray | None) -> DataFrame:
-    """Template windows of (row, id, text) rows, only those whose hash may be
-    in ``wanted``, a bit for each value of the hash's low bits."""
+    """Windows of (row, id, text) rows, of documents only those whose hash may
+    be in ``wanted``, a bit for each value of the hash's low bits."""
     mask = np.uint64((1 << FILTER_BITS) - 1)
 
     def find(batches):
         for b in by_text_bytes(batches, "text", HASHED_BYTES):
-            for size, text, place, hashes, at, slot, values in template_windows(text_of(b, "text"), sizes):
+            for size, exact, text, place, hashes, at, slot, values in template_windows(text_of(b, "text"), sizes, wanted is not None):
                 if wanted is not None:
                     low = (hashes & mask).astype(np.int64)
                     kept = np.flatnonzero(wanted[low >> 3] >> (low & 7).astype(np.uint8) & 1)
@@ -78,12 +84,12 @@ def _windows(texts: DataFrame, sizes: list[int], wanted: np.ndarray | None) -> D
                 held = [values[a : a + size][slot[a : a + size]].astype(np.int64) for a in at.tolist()]
                 rows = pa.array(text)
                 yield pa.RecordBatch.from_arrays(
-                    [b.column("row").take(rows), b.column("id").take(rows), pa.array(place), pa.array(np.full(len(at), size, np.int32)), pa.array(hashes.astype(np.int64)), pa.array(held, pa.list_(pa.int64()))],
-                    ["row", "id", "place", "size", "hash", "held"],
+                    [b.column("row").take(rows), b.column("id").take(rows), pa.array(place), pa.array(np.full(len(at), size, np.int32)), pa.array(np.full(len(at), exact)), pa.array(hashes.astype(np.int64)), pa.array(held, pa.list_(pa.int64()))],
+                    ["row", "id", "place", "size", "exact", "hash", "held"],
                 )
 
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(find, f"row bigint, id {kind}, place bigint, size int, hash bigint, held array<bigint>")
+    return texts.mapInArrow(find, f"row bigint, id {kind}, place bigint, size int, exact boolean, hash bigint, held array<bigint>")
 
 
 def _rows(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -135,7 +141,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, least: float = 0.6, id_col: st
     sizes = sorted({min(WINDOW, r["n_words"]) for r in counted.select(F.least("n_words", F.lit(WINDOW)).alias("n_words")).distinct().collect()})
     own = F.least("n_words", F.lit(WINDOW)).alias("own")
     asked = _windows(counted.select("row", "id", "text"), sizes, None).join(counted.select("row", "n_words", own), "row")
-    asked = stored(asked.where("size = own").select("hash", "size", F.col("row").alias("item"), F.col("id").alias("item_id"), F.col("place").alias("at"), F.col("held").alias("asked"), "n_words"), "benchmark-windows")
+    asked = stored(asked.where("size = own").select("hash", "size", "exact", F.col("row").alias("item"), F.col("id").alias("item_id"), F.col("place").alias("at"), F.col("held").alias("asked"), "n_words"), "benchmark-windows")
 
     # a filter of fixed size, whatever the benchmark holds
     low = asked.select(F.col("hash").bitwiseAND((1 << FILTER_BITS) - 1).alias("low")).distinct()
@@ -144,7 +150,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, least: float = 0.6, id_col: st
         wanted[batch.column("low").to_numpy()] = 1
     wanted = np.packbits(wanted, bitorder="little")
 
-    met = _windows(_rows(docs, id_col, text_col), sizes, wanted).join(asked, ["hash", "size"])
+    met = _windows(_rows(docs, id_col, text_col), sizes, wanted).join(asked, ["hash", "size", "exact"])
+    met = met.withColumn("held", F.when(F.col("exact"), F.col("asked")).otherwise(F.col("held")))
     # windows of one item that lie close together may be one occurrence
     order = Window.partitionBy("row", "item").orderBy("place", "at")
     far = F.coalesce(F.col("place") - F.lag("place").over(order) > F.col("n_words"), F.lit(True))
