@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.llm.batches import HASHED_BYTES, by_text_bytes, text_of
+from sluice.llm.storage import stored
 
 KINDS = ["assign", "access", "hex", "learned"]
 ASSIGN = re.compile(rb"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I)
@@ -31,7 +32,7 @@ ACCESS = re.compile(rb"AKIA[A-Z0-9]+")
 _STARTS = re.compile(rb"passw|secret|token|api")
 ASSIGN_LENGTH, ACCESS_LENGTH, HEX_LENGTH, CANDIDATE_LENGTH = 12, 18, 16, 16
 
-SAMPLE_DOCS = 20_000  # documents that the training findings come from
+SAMPLE = 6_000  # findings, and as many other runs, to train on
 RECALL = 0.98
 
 _BYTES = np.arange(256)
@@ -140,7 +141,7 @@ def _pooled(views: np.ndarray, filters: np.ndarray, filters0: np.ndarray) -> tup
 
 
 def fit(views: np.ndarray, labels: np.ndarray, recall: float = RECALL, width: int = 5, n_filters: int = 24, epochs: int = 12, rate: float = 0.01, seed: int = 3) -> Detector:
-    """Train on three quarters of the labelled views; calibrate and choose the
+    """Train on three quarters of the views of each label; calibrate and choose the
     threshold on the rest."""
     rng = np.random.default_rng(seed)
     order = rng.permutation(len(views))
@@ -148,8 +149,10 @@ def fit(views: np.ndarray, labels: np.ndarray, recall: float = RECALL, width: in
     # every second training view hides its surroundings
     hidden = views.copy()
     hidden[:, :BEFORE], hidden[:, BEFORE + SHOWN :] = _EDGE, _EDGE
-    kept = len(views) // 4
-    train_x, train_y = np.concatenate([views[kept:], hidden[kept:]]), np.concatenate([labels[kept:]] * 2)
+    held = np.zeros(len(views), bool)
+    for y in (0, 1):
+        held[np.flatnonzero(labels == y)[::4]] = True
+    train_x, train_y = np.concatenate([views[~held], hidden[~held]]), np.concatenate([labels[~held]] * 2)
     w = [rng.normal(0, 0.3, (width, _SYMBOLS, n_filters)), np.zeros(n_filters), rng.normal(0, n_filters**-0.5, n_filters), np.zeros(1)]
     w = [v.astype(np.float32) for v in w]
     first, second, step = [np.zeros_like(v) for v in w], [np.zeros_like(v) for v in w], 0
@@ -170,7 +173,7 @@ def fit(views: np.ndarray, labels: np.ndarray, recall: float = RECALL, width: in
                 second[i] = 0.99 * second[i] + 0.01 * g * g
                 w[i] = (w[i] - rate * (first[i] / (1 - 0.9**step)) / (np.sqrt(second[i] / (1 - 0.99**step)) + 1e-7)).astype(np.float32)
     # calibrate on unseen views without surroundings, the harder case
-    raw, y = _pooled(hidden[:kept], w[0], w[1])[0] @ w[2] + w[3], labels[:kept]
+    raw, y = _pooled(hidden[held], w[0], w[1])[0] @ w[2] + w[3], labels[held]
     slope, shift = 1.0, 0.0
     for _ in range(300):
         p = 1 / (1 + np.exp(-np.clip(slope * raw + shift, -30, 30)))
@@ -180,28 +183,35 @@ def fit(views: np.ndarray, labels: np.ndarray, recall: float = RECALL, width: in
     return Detector(w[0], w[1], w[2], float(w[3][0]), slope, shift, max(0.5, threshold))
 
 
-def train(docs: DataFrame, sample: int = SAMPLE_DOCS, id_col: str = "doc_id", text_col: str = "text") -> Detector | None:
-    """Fit on findings and other runs of at most ``sample`` documents, taken
-    in the order of a hash of their ids; None if the patterns find nothing."""
-    chosen = docs.select(F.col(id_col).alias("id")).distinct().orderBy(F.xxhash64("id"), "id").limit(sample)
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).join(F.broadcast(chosen), "id")
+def train(docs: DataFrame, sample: int = SAMPLE, text_col: str = "text") -> Detector | None:
+    """Fit on what the patterns find in all documents and on other runs: those
+    beside findings and one of every other text.  About ``sample`` of each are
+    taken, by a hash; None if there are fewer than two findings or no other
+    runs."""
 
     def label(batches):
         for b in by_text_bytes(batches, "text", HASHED_BYTES):
             chunk = Chunk(text_of(b, "text"))
             found = chunk.patterns()
             values = found[(found[:, 1] > 0) | ~np.isin(found[:, 2], found[found[:, 1] == 2][:, 2])]
-            start, end, odd = chunk.candidates(found)
-            plain = np.flatnonzero(~odd)
-            other = np.sort(np.concatenate([np.flatnonzero(odd), plain[:: max(1, len(plain) // (2 * len(values) + 10))]]))
             yes = chunk.views(values[:, 0], values[:, 2])[0]
+            start, end, _ = chunk.candidates(found)
+            text = chunk.text_of(start)
+            _, first, count = np.unique(text, return_index=True, return_counts=True)
+            one = first + (start[first] - chunk.first[text[first]]) % count
+            other = np.union1d(one, np.flatnonzero(np.isin(text, chunk.text_of(found[:, 0]))))
             no = chunk.views(start[other], end[other])[0]
             views = np.concatenate([yes, no])
             yield pa.RecordBatch.from_arrays([pa.array([v.tobytes() for v in views], pa.binary()), pa.array(np.arange(len(views)) < len(yes))], ["view", "label"])
 
-    rows = sorted((bytes(r["view"]), r["label"]) for r in texts.mapInArrow(label, "view binary, label boolean").distinct().collect())
-    if len(rows) < 8 or not any(y for _, y in rows):
+    texts = docs.select(F.col(text_col).cast("string").alias("text"))
+    seen = stored(texts.mapInArrow(label, "view binary, label boolean").distinct(), "secret-views")
+    counts = {r["label"]: r["count"] for r in seen.groupBy("label").count().collect()}
+    if counts.get(True, 0) < 2 or not counts.get(False):
         return None
+    share = F.when(F.col("label"), sample / counts[True]).otherwise(sample / counts[False])
+    drawn = seen.where(F.pmod(F.xxhash64("view"), F.lit(1 << 20)) < share * (1 << 20))
+    rows = sorted((bytes(r["view"]), r["label"]) for r in drawn.collect())
     return fit(np.array([np.frombuffer(v, np.int8) for v, _ in rows]), np.array([y for _, y in rows]))
 
 
