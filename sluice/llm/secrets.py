@@ -125,6 +125,7 @@ class Detector(NamedTuple):
     slope: float  # of the calibration
     shift: float
     threshold: float
+    mistaken: float  # part of the other runs kept out of the training that reach the threshold
 
     def chance(self, views: np.ndarray) -> np.ndarray:
         """How likely each view shows a secret."""
@@ -180,7 +181,8 @@ def fit(views: np.ndarray, labels: np.ndarray, recall: float = RECALL, width: in
         slope, shift = slope - 0.05 * float(((p - y) * raw).mean()), shift - 0.05 * float((p - y).mean())
     p = 1 / (1 + np.exp(-np.clip(slope * raw + shift, -30, 30)))
     threshold = float(np.quantile(p[y == 1], 1 - recall, method="lower")) if (y == 1).any() else 1.0
-    return Detector(w[0], w[1], w[2], float(w[3][0]), slope, shift, max(0.5, threshold))
+    mistaken = float((p[y == 0] >= threshold).mean()) if (y == 0).any() else 0.0
+    return Detector(w[0], w[1], w[2], float(w[3][0]), slope, shift, threshold, mistaken)
 
 
 def train(docs: DataFrame, sample: int = SAMPLE, text_col: str = "text") -> Detector | None:
