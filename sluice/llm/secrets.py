@@ -1,8 +1,8 @@
 """Find secrets in texts with patterns and a small character network.
 
-Three patterns find what secrets usually look like.  Every other long run of
-secret-like characters with digits or mixed case is a candidate.  A
-convolutional network reads the candidate and the characters around it; it is
+Three patterns find what secrets usually look like.  Every long run of
+secret-like characters that they do not cover whole is a candidate, ordinary
+long words too.  A convolutional network reads the candidate and the characters around it; it is
 trained on what the patterns found and on runs that they left, part of them
 without their surroundings, so that it also knows a secret whose label is
 missing.  Its threshold is set on findings kept out of the training, at the
@@ -30,7 +30,7 @@ KINDS = ["assign", "access", "hex", "learned"]
 ASSIGN = re.compile(rb"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I)
 ACCESS = re.compile(rb"AKIA[A-Z0-9]+")
 _STARTS = re.compile(rb"passw|secret|token|api")
-ASSIGN_LENGTH, ACCESS_LENGTH, HEX_LENGTH, CANDIDATE_LENGTH = 12, 18, 16, 16
+ASSIGN_LENGTH, ACCESS_LENGTH, HEX_LENGTH, CANDIDATE_LENGTH = 12, 18, 16, 12
 
 SAMPLE = 6_000  # findings, and as many other runs, to train on
 RECALL = 0.98
@@ -38,16 +38,17 @@ RECALL = 0.98
 _BYTES = np.arange(256)
 _HEX = np.isin(_BYTES, list(b"0123456789abcdef"))
 _RUN = np.isin(_BYTES, list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"))
-_DIGIT, _UPPER, _LOWER = (np.array([b < 0x80 and f(chr(b)) for b in range(256)]) for f in (str.isdigit, str.isupper, str.islower))
 
 BEFORE, SHOWN, AFTER = 16, 40, 8
-# what the network sees of a character: its kind, and single marks that stand around secrets
+# what the network sees of a character: letters, digits as one, and marks that stand around secrets
 _SEEN = np.zeros(256, np.int64)
-for _k, _group in enumerate([b"abcdef", b"ghijklmnopqrstuvwxyz", b"ABCDEF", b"GHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" ", b"\n", b"=", b":", b"\"'", b"+/", b"_-", b".,;!?"], 1):
+_SEEN[ord("a") : ord("z") + 1] = np.arange(1, 27)
+_SEEN[ord("A") : ord("Z") + 1] = np.arange(27, 53)
+for _k, _group in enumerate([b"0123456789", b" ", b"\n", b"=", b":", b"\"'", b"+/", b"_-", b".,;!?"], 53):
     _SEEN[list(_group)] = _k
-_SEEN[128:] = 14
-_EDGE = 15  # beyond the candidate's part that is shown, and hidden surroundings
-_SYMBOLS = 16
+_SEEN[128:] = 62
+_EDGE = 63  # beyond the candidate's part that is shown, and hidden surroundings
+_SYMBOLS = 64
 
 
 def _runs(member: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
@@ -90,20 +91,13 @@ class Chunk:
         return np.array(sorted(found), np.int64).reshape(-1, 3)
 
     def candidates(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Runs apart from the findings, and which of them have digits or
-        capitals behind small letters; the others are ordinary long words."""
+        """All long runs, and how many bytes of each the findings cover."""
         start, end = _runs(_RUN[self.raw], CANDIDATE_LENGTH)
         taken = np.zeros(len(self.raw) + 1, np.int64)
         np.add.at(taken, found[:, 0], 1)
         np.add.at(taken, found[:, 2], -1)
         taken = np.concatenate([[0], np.cumsum(np.cumsum(taken) > 0)])
-        free = taken[end] == taken[start]
-        start, end = start[free], end[free]
-        sums = lambda mask: (lambda c: c[end] - c[start])(np.concatenate([[0], np.cumsum(mask[self.raw])]))
-        mixed = np.zeros(len(self.raw), bool)
-        mixed[1:] = _UPPER[self.raw[1:]] & _LOWER[self.raw[:-1]]
-        turns = np.concatenate([[0], np.cumsum(mixed)])
-        return start, end, (sums(_DIGIT) > 0) | (turns[end] - turns[start] > 0)
+        return start, end, taken[end] - taken[start]
 
     def views(self, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """What the network sees: symbols around and in each part of a span;
@@ -141,15 +135,33 @@ def _pooled(views: np.ndarray, filters: np.ndarray, filters0: np.ndarray) -> tup
     return np.maximum(np.take_along_axis(answer, where[:, None], 1)[:, 0], 0), where
 
 
+def _relettered(views: np.ndarray, labels: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Findings with random letters, as secrets come in more alphabets than the
+    patterns know: both cases, small or capital ones only, some
+    of them in place of digits.  Of the other runs, a third is in capitals."""
+    style = rng.integers(0, 3, (len(views), 1))
+    letter = (views >= 1) & (views <= 52)
+    secret = labels[:, None] == 1
+    drawn = rng.integers(1, 53, views.shape)
+    drawn = np.where(style == 0, drawn, (drawn - 1) % 26 + np.where(style == 1, 1, 27))
+    digits = (views == _SEEN[ord("0")]) & (style == 2) & (rng.random((len(views), 1)) < 0.5)
+    # letters replace some digits too: a hex number has more digits than most secrets
+    digits |= (views == _SEEN[ord("0")]) & (rng.random(views.shape) < 0.5)
+    capitals = np.where((views >= 1) & (views <= 26) & (style == 2), views + 26, views)
+    return np.where(secret, np.where(letter | digits, drawn, views), capitals).astype(np.int8)
+
+
 def fit(views: np.ndarray, labels: np.ndarray, recall: float = RECALL, width: int = 5, n_filters: int = 24, epochs: int = 12, rate: float = 0.01, seed: int = 3) -> Detector:
     """Train on three quarters of the views of each label; calibrate and choose the
     threshold on the rest."""
     rng = np.random.default_rng(seed)
     order = rng.permutation(len(views))
     views, labels = views[order], labels[order].astype(np.float32)
-    # every second training view hides its surroundings
+    # every second training view hides its surroundings and all but a first part of random length
     hidden = views.copy()
     hidden[:, :BEFORE], hidden[:, BEFORE + SHOWN :] = _EDGE, _EDGE
+    hidden = _relettered(hidden, labels, rng)
+    hidden[:, BEFORE : BEFORE + SHOWN][np.arange(SHOWN) >= rng.integers(CANDIDATE_LENGTH, SHOWN + 1, len(views))[:, None]] = _EDGE
     held = np.zeros(len(views), bool)
     for y in (0, 1):
         held[np.flatnonzero(labels == y)[::4]] = True
@@ -173,7 +185,7 @@ def fit(views: np.ndarray, labels: np.ndarray, recall: float = RECALL, width: in
                 first[i] = 0.9 * first[i] + 0.1 * g
                 second[i] = 0.99 * second[i] + 0.01 * g * g
                 w[i] = (w[i] - rate * (first[i] / (1 - 0.9**step)) / (np.sqrt(second[i] / (1 - 0.99**step)) + 1e-7)).astype(np.float32)
-    # calibrate on unseen views without surroundings, the harder case
+    # calibrate on unseen views of this kind, the harder case
     raw, y = _pooled(hidden[held], w[0], w[1])[0] @ w[2] + w[3], labels[held]
     slope, shift = 1.0, 0.0
     for _ in range(300):
@@ -195,9 +207,9 @@ def train(docs: DataFrame, sample: int = SAMPLE, text_col: str = "text") -> Dete
         for b in by_text_bytes(batches, "text", HASHED_BYTES):
             chunk = Chunk(text_of(b, "text"))
             found = chunk.patterns()
-            values = found[(found[:, 1] > 0) | ~np.isin(found[:, 2], found[found[:, 1] == 2][:, 2])]
-            yes = chunk.views(values[:, 0], values[:, 2])[0]
-            start, end, _ = chunk.candidates(found)
+            start, end, covered = chunk.candidates(found)
+            yes = chunk.views(start[covered > 0], end[covered > 0])[0]
+            start, end = start[covered == 0], end[covered == 0]
             text = chunk.text_of(start)
             _, first, count = np.unique(text, return_index=True, return_counts=True)
             one = first + (start[first] - chunk.first[text[first]]) % count
@@ -223,8 +235,9 @@ def scan(texts: pa.StringArray, detector: Detector | None) -> tuple[Chunk, np.nd
     chunk = Chunk(texts)
     found = chunk.patterns()
     if detector is not None:
-        start, end, odd = chunk.candidates(found)
-        start, end = start[odd], end[odd]
+        start, end, covered = chunk.candidates(found)
+        left = covered < end - start
+        start, end = start[left], end[left]
         views, span = chunk.views(start, end)
         best = np.zeros(len(start))
         np.maximum.at(best, span, detector.chance(views))
