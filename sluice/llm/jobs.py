@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import decontamination, licenses, near_duplicates as near, nearest as top, packing, quality, secrets, sharding, token_counts, token_files
+from sluice.llm import alignment, decontamination, licenses, mixing, near_duplicates as near, nearest as top, packing, quality, secrets, sharding, token_counts, token_files, whitening
 from sluice.workspace import new_workdir, table
 
 
@@ -86,3 +86,22 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best matches of every fiftieth vector among all others:
     query_id, rank, vec_id and score."""
     return top.nearest(table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents mixed so that their sources share the words by the weights 1,
+    2 and 3 in turn: doc_id, size, source_size, target, taken, copies and rate."""
+    return mixing.mix_sources(table(spark, data_dir, "documents"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document's tokens by a byte-level and a sentence-piece tokenizer,
+    aligned by their bytes: doc_id, n_a, n_b, n_groups, n_links, n_best,
+    count_sum and groups_sha256."""
+    return alignment.align_tokens(table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json", tokenizers), tokenizer_file("piece_bpe_32k.model", tokenizers))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the four directions of most variance: vec_id,
+    component, n, deviation, whitened, explained and identity_error."""
+    return whitening.whiten(table(spark, data_dir, "embeddings"))
