@@ -15,7 +15,9 @@ How a dataflow runs:
    not clash with input columns.
 3. **Corrupt-record check** of text sources, one pass each.
 4. **Writes**: accepted rows to every accepted sink, rejected rows to the
-   quarantine sink.  Nothing is written before steps 1-3 succeed.
+   quarantine sink.  Nothing is written before steps 1-3 succeed.  All outputs
+   wait beside their targets and move into place together at the end, so a
+   flow that fails leaves every target as it was.
 
 Semantics: a step's ``input`` is a source name or ``<validation step>_ok``;
 a quarantine sink is the sink named ``raw-ko`` (source *i* goes to its path
@@ -37,11 +39,10 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
-import re
 import warnings
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, field
-from typing import Any, Mapping, Sequence
+from typing import Any, Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -49,8 +50,10 @@ from pyspark.sql import functions as F
 from sluice.functions.catalog import Catalog, CatalogError
 from sluice.operators.derive import DerivationError, add_fields
 from sluice.operators.validate import DEFAULT_DT, DEFAULT_ERRORS, Validation, plan, taken_names
+from sluice.plans.paths import FlowPaths, twice
 from sluice.sinks import fs
-from sluice.sinks.write import SAVE_MODES, Target, target_path, write_target
+from sluice.sinks.publish import Publication
+from sluice.sinks.write import SAVE_MODES, Target, save_mode, target_path, write_target
 from sluice.sources.read import LoadedSource, read_source
 from sluice.workspace import new_workdir
 
@@ -92,26 +95,6 @@ def _need(obj: Mapping[str, Any], keys: Sequence[str], what: str) -> None:
         raise SpecError(f"{what} lacks key(s) {missing}")
 
 
-def _overlap(a: str, b: str) -> bool:
-    """True if one path is the other or lies below it."""
-    a, b = (re.sub(r"^file:/+", "/", p).rstrip("/") + "/" for p in (a, b))
-    return a.startswith(b) or b.startswith(a)
-
-
-def _shared_targets(flows: Sequence[Mapping[str, Any]]) -> dict[int, str]:
-    """Flows, by position, with a target that overlaps one of another flow."""
-    targets = [(i, target_path(p, s["name"], str(s["format"]))) for i, fl in enumerate(flows) for s in fl["sinks"] if {"name", "paths", "format"} <= set(s) for p in s["paths"]]
-    ordered = sorted((re.sub(r"^file:/+", "/", t).rstrip("/") + "/", i, t) for i, t in targets)
-    shared: dict[int, str] = {}
-    for k, (path, i, t) in enumerate(ordered):
-        for below, j, _ in ordered[k + 1 :]:
-            if not below.startswith(path):
-                break
-            if i != j:
-                shared[i] = shared[j] = t
-    return shared
-
-
 def _add_fields_list(params: Mapping[str, Any]) -> list[Mapping[str, Any]]:
     if "addFields" in params:
         return list(params["addFields"])
@@ -141,7 +124,9 @@ class Dataflow:
     ``run_ts`` fixes the run timestamp; by default it is taken once when the
     flow is created.  ``dt_col`` and ``errors_col`` name the quarantine's
     audit columns.  ``part`` makes every target write into that sub-folder
-    with overwrite mode (used for the micro-batches of a stream).
+    with overwrite mode (used for the micro-batches of a stream).  ``audit``
+    is called with every target once its rows are written and before any
+    target changes; an error that it raises keeps the run from publishing.
     """
 
     def __init__(
@@ -154,8 +139,10 @@ class Dataflow:
         dt_col: str = DEFAULT_DT,
         errors_col: str = DEFAULT_ERRORS,
         part: str | None = None,
+        audit: Callable[[Target], None] | None = None,
     ):
         self.spark = spark
+        self.audit = audit
         self.flow = flow
         self.part = part
         self.catalog = catalog or Catalog()
@@ -249,10 +236,13 @@ class Dataflow:
                 )
 
         self._check_routes()
-        for src in flow["sources"]:
-            hit = next((t for t in seen_targets if src["name"] not in self.given and _overlap(str(src["path"]), t)), None)
-            if hit:
-                raise SpecError(f"target '{hit}' overlaps the path of source '{src['name']}'")
+        paths = FlowPaths(self.spark, flow, self.given)
+        hit = paths.overwrites(paths)
+        if hit:
+            raise SpecError(hit)
+        hit = twice(paths.targets)
+        if hit:
+            raise SpecError(f"target '{hit}' lies in another target")
 
     def _check_routes(self) -> None:
         """Every validated source needs a place for its rejected rows."""
@@ -349,7 +339,9 @@ class FlowPlan:
         spark = f.spark
         result = FlowResult(f.name, "OK", warnings=list(f.warnings))
         staged: list[str] = []
+        publication = Publication(spark)
         try:
+            self._refuse_existing()
             for src, ls in self.sources.items():
                 if ls.needs_pass:
                     self.bind(src, ls.check())
@@ -372,7 +364,8 @@ class FlowPlan:
                         if src not in accepted_counts:
                             obs = Observation()
                             df = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-                        out = write_target(spark, df, sink, path, f.part)
+                        out = write_target(spark, df, sink, path, f.part, publication)
+                        self._audit(out)
                         if obs is not None and out.outcome == "done":
                             accepted_counts[src] = int(obs.get["rows"])
                         result.targets.append(out)
@@ -381,20 +374,38 @@ class FlowPlan:
                 for src, path in self._quarantine_routes(sink):
                     obs = Observation()
                     rows = self.rejected[src].observe(obs, F.count(F.lit(1)).alias("rows"))
-                    out = write_target(spark, rows, sink, path, f.part)
+                    out = write_target(spark, rows, sink, path, f.part, publication)
+                    self._audit(out)
                     if out.outcome == "done":
                         out.rows = int(obs.get["rows"])
                         rejected_counts[src] = out.rows  # the same rows at each of its paths
                     result.targets.append(out)
             result.accepted_rows = sum(accepted_counts.values()) if accepted_counts else None
             result.rejected_rows = sum(rejected_counts.values())
+            publication.publish()
             return result
         finally:
+            publication.close()
             for path in staged:
                 fs.delete_tree(spark, path)
             for ls in self.sources.values():
                 ls.release()
 
+    def _refuse_existing(self) -> None:
+        """Save mode ``error`` is checked before the first write."""
+        f = self.flow
+        for sink in f.accepted_sinks + f.quarantine_sinks:
+            if f.part or save_mode(sink) != "error":
+                continue
+            for path in sink["paths"]:
+                target = target_path(path, sink["name"], str(sink["format"]))
+                if fs.exists(f.spark, target):
+                    raise SpecError(f"target '{target}' already exists")
+
+    def _audit(self, target: Target) -> None:
+        if self.flow.audit is not None:
+            self.flow.audit(target)
+
     def _quarantine_routes(self, sink: Mapping[str, Any]) -> list[tuple[str, str]]:
         f = self.flow
         inp = str(sink["input"])
@@ -433,6 +444,51 @@ def spec_catalog(spec: Mapping[str, Any], base: Catalog | None = None) -> Catalo
     return cat.extend(extra) if extra else cat
 
 
+def _in_order(flows: Sequence[Mapping[str, Any]]) -> tuple[list[int], list[set[int]]]:
+    """Positions with every flow behind those it comes after, and for each flow
+    all flows that end before it starts."""
+    named: dict[str, list[int]] = {}
+    for i, fl in enumerate(flows):
+        named.setdefault(str(fl["name"]), []).append(i)
+    needs = []
+    for fl in flows:
+        after = fl.get("after") or []
+        unknown = [n for n in after if len(named.get(n, [])) != 1]
+        if unknown:
+            raise SpecError(f"dataflow '{fl['name']}' comes after {unknown}, not the name of one dataflow")
+        needs.append({named[n][0] for n in after})
+    order: list[int] = []
+    before: list[set[int]] = [set() for _ in flows]
+    while len(order) < len(flows):
+        ready = [i for i in range(len(flows)) if i not in order and needs[i] <= set(order)]
+        if not ready:
+            raise SpecError(f"dataflows {[flows[i]['name'] for i in range(len(flows)) if i not in order]} wait for one another")
+        for i in ready:
+            before[i] = needs[i].union(*(before[j] for j in needs[i]))
+        order += ready
+    return order, before
+
+
+def _conflicts(spark: SparkSession, flows: Sequence[Mapping[str, Any]], before: Sequence[set[int]], sources: Mapping[str, DataFrame] | None) -> dict[int, str]:
+    """Flows, by position, that would overwrite what another one writes or
+    reads.  A flow may read what a flow before it wrote."""
+    paths = [FlowPaths(spark, fl, sources) for fl in flows]
+    found: dict[int, str] = {}
+    for i, one in enumerate(paths):
+        for j, other in enumerate(paths):
+            if i == j:
+                continue
+            shared = one.shared_target(other) if i < j else None
+            hit = f"target '{shared}' is also written by another dataflow" if shared else None
+            if not hit and i not in before[j]:
+                hit = one.overwrites(other)
+                hit = hit and f"{hit} of another dataflow"
+            if hit:
+                for k in (i, j):
+                    found.setdefault(k, hit)
+    return found
+
+
 def run_all(
     spark: SparkSession,
     spec: Mapping[str, Any],
@@ -444,9 +500,13 @@ def run_all(
     """Run every dataflow of a spec concurrently on one session.
 
     Flows are independent: one failing does not stop the others, and each
-    gets a status.  A spec without a non-empty ``dataflows`` list is refused
-    before any flow starts.  Spark schedules the concurrent jobs; each flow
-    runs in its own scheduler pool when the fair scheduler is enabled.
+    gets a status.  A flow with an ``after`` list starts when the flows it
+    names have ended, and only if all of them succeeded; it may read their
+    outputs.  Any other flow that writes what another one writes or reads is
+    refused, and so is that other one.  A spec without a non-empty
+    ``dataflows`` list is refused before any flow starts.  Spark schedules the
+    concurrent jobs; each flow runs in its own scheduler pool when the fair
+    scheduler is enabled.
     """
     flows = spec.get("dataflows")
     if not isinstance(flows, list) or not flows:
@@ -455,18 +515,24 @@ def run_all(
         _need(fl, ["name", "sources", "transformations", "sinks"], "dataflow")
     cat = spec_catalog(spec, catalog)
     ts = run_ts or _dt.datetime.now(_dt.timezone.utc)
-
-    shared = _shared_targets(flows)
+    order, before = _in_order(flows)
+    refused = _conflicts(spark, flows, before, sources)
+    running: dict[int, Future] = {}
 
     def one(i: int) -> FlowResult:
         fl = flows[i]
-        if i in shared:
-            return FlowResult(str(fl["name"]), "ERROR", error=f"SpecError: target '{shared[i]}' is also written by another dataflow")
+        if i in refused:
+            return FlowResult(str(fl["name"]), "ERROR", error=f"SpecError: {refused[i]}")
+        failed = [flows[j]["name"] for j in sorted(before[i]) if running[j].result().status != "OK"]
+        if failed:
+            return FlowResult(str(fl["name"]), "ERROR", error=f"needs dataflow(s) {failed}, which failed")
         spark.sparkContext.setLocalProperty("spark.scheduler.pool", f"flow-{fl['name']}")
         return run_flow(spark, fl, cat, ts, sources)
 
     with ThreadPoolExecutor(max_workers=max(1, max_parallel)) as pool:
-        return list(pool.map(one, range(len(flows))))
+        for i in order:  # a flow is submitted behind those it waits for, so it never keeps them from starting
+            running[i] = pool.submit(one, i)
+        return [running[i].result() for i in range(len(flows))]
 
 
 def results_frame(spark: SparkSession, results: Sequence[FlowResult]) -> DataFrame:

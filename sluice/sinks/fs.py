@@ -53,3 +53,32 @@ def delete_tree(spark: SparkSession, path: str) -> None:
     fs, p = _resolve(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+
+
+def rename(spark: SparkSession, source: str, to: str) -> None:
+    """Move a file or folder within one file system; ``to`` must not exist."""
+    fs, p = _resolve(spark, source)
+    _, q = _resolve(spark, to)
+    if fs.exists(q):
+        raise FileExistsError(f"'{to}' already exists")
+    fs.mkdirs(q.getParent())
+    if not fs.rename(p, q):
+        raise OSError(f"cannot move '{source}' to '{to}'")
+
+
+def missing_parents(spark: SparkSession, path: str) -> list[str]:
+    """The folders above a path that do not exist."""
+    fs, p = _resolve(spark, path)
+    out, p = [], p.getParent()
+    while p is not None and not fs.exists(p):
+        out.append(p.toString())
+        p = p.getParent()
+    return out
+
+
+def delete_if_empty(spark: SparkSession, path: str) -> None:
+    """Remove a folder that holds nothing.  Callers pass only folders they
+    created in the same run."""
+    fs, p = _resolve(spark, path)
+    if fs.exists(p) and not fs.listStatus(p):
+        fs.delete(p, False)

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
 from sluice.sinks import fs
+from sluice.sinks.publish import Publication
 from sluice.sources.read import normalized_options
 
 SAVE_MODES = {
@@ -112,9 +113,11 @@ def write_target(
     sink: Mapping[str, Any],
     path: str,
     part: str | None = None,
+    publication: Publication | None = None,
 ) -> Target:
     """Write ``df`` to one path of ``sink`` and report what happened:
     outcome 'done' or 'skipped' (``ignore`` over an existing target).
+    With a ``publication`` the rows wait there until it publishes them.
 
     ``part`` names a sub-folder of the target (``epoch=7``) that receives
     the rows instead, replacing what it held: a stream's micro-batch."""
@@ -132,6 +135,9 @@ def write_target(
     if mode == "ignore" and fs.exists(spark, target):
         out.outcome = "skipped"
         return out
-    df.write.format(fmt).mode(mode).options(**options).save(target)
+    if publication is None:
+        df.write.format(fmt).mode(mode).options(**options).save(target)
+    else:
+        df.write.format(fmt).options(**options).save(publication.stage(target, mode))
     out.outcome = "done"
     return out

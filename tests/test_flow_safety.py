@@ -59,3 +59,94 @@ def test_window_inside_an_expression(spark, template):
     got = add_fields(df, [{"name": "y", "function": "f", "fields": fields}], Catalog().extend({"f": template}))
     want = df.withColumn("y", F.expr(template.replace("field2", "k").replace("field1", fields[0])))
     assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_patterns_and_odd_spellings_of_the_source_are_refused(spark, scratch):
+    spark.createDataFrame([(1, "a"), (None, "b"), (2, "c")], "x int, name string").write.json(f"{scratch}/in1.json")
+    sinks = [{"name": "ok", "input": "s0", "paths": [f"{scratch}/ok"]}, {"name": "bad", "input": "v0_ko", "paths": [f"{scratch}/ko"]}]
+    spellings = {
+        f"{scratch}/in*.json": scratch,
+        f"{scratch}/{{in,out}}[0-9].json": f"{scratch}/./x/..",
+        f"file://{scratch}/in1.json": scratch,
+        f"{scratch}/in?.json/*": scratch,
+    }
+    for path, out in spellings.items():
+        flow = _flow("same", f"{scratch}/out", [{"name": "s0", "path": path, "format": "JSON"}], sinks)
+        flow["sinks"][0] |= {"name": "in1", "format": "JSON", "paths": [out]}
+        result = run_flow(spark, flow)
+        assert result.status == "ERROR" and "in1.json" in result.error, path
+    assert sorted(os.listdir(scratch)) == ["in1.json"] and spark.read.json(f"{scratch}/in1.json").count() == 3
+
+
+def test_files_of_a_given_table_are_not_overwritten(spark, scratch, source):
+    sinks = [{"name": "in", "input": "s0", "paths": [f"{scratch}/x"]}, {"name": "bad", "input": "v0_ko"}]
+    spark.read.parquet(source["path"]).coalesce(1).write.parquet(f"{scratch}/x/in.parquet")
+    part = next(f for f in os.listdir(f"{scratch}/x/in.parquet") if f.startswith("part"))
+    for path, name in ((f"{scratch}/x", "in"), (f"{scratch}/x/in.parquet", part.removesuffix(".parquet"))):
+        flow = _flow("given", f"{scratch}/out", [{"name": "s0"}], [sinks[0] | {"paths": [path], "name": name}, sinks[1]])
+        assert run_flow(spark, flow, sources={"s0": spark.read.parquet(f"{scratch}/x/in.parquet")}).status == "ERROR"
+
+
+def test_a_flow_reads_what_another_writes_only_behind_it(spark, scratch, source):
+    quarantine = {"name": "bad", "input": "v0_ko", "paths": [f"{scratch}/ko"]}
+    first = _flow("first", f"{scratch}/a", [source], [{"name": "ok", "input": "s0"}, quarantine])
+    second = _flow("second", f"{scratch}/b", [{"name": "s0", "path": f"{scratch}/a/ok.parquet", "format": "PARQUET"}], [{"name": "ok", "input": "s0"}, quarantine | {"paths": [f"{scratch}/ko2"]}])
+    results = run_all(spark, {"dataflows": [second, first]})
+    assert [r.status for r in results] == ["ERROR", "ERROR"] and all("ok.parquet" in r.error for r in results)
+    assert not os.path.exists(f"{scratch}/a")
+    results = run_all(spark, {"dataflows": [second | {"after": ["first"]}, first]}, max_parallel=1)
+    assert [(r.status, r.accepted_rows) for r in results] == [("OK", 1), ("OK", 1)]
+    broken = first | {"sinks": first["sinks"][:1]}
+    assert [r.status for r in run_all(spark, {"dataflows": [second | {"after": ["first"]}, broken]})] == ["ERROR", "ERROR"]
+    for after in (["second"], ["nobody"]):
+        with pytest.raises(ValueError):
+            run_all(spark, {"dataflows": [second | {"after": after}, first]})
+
+
+@pytest.mark.parametrize("mode", ["OVERWRITE", "APPEND"])
+def test_a_failing_sink_leaves_every_target_as_it_was(spark, scratch, source, mode):
+    sinks = [{"name": n, "input": "s0", "format": f, "saveMode": mode} for n, f in (("one", "JSON"), ("two", "PARQUET"))] + [{"name": "bad", "input": "v0_ko", "saveMode": mode}]
+    flow = _flow("all", f"{scratch}/out", [source], sinks)
+    assert run_flow(spark, flow).status == "OK"
+    held = sorted(os.path.join(d, f) for d, _, files in os.walk(f"{scratch}/out") for f in files)
+
+    rows = spark.read.parquet(source["path"])
+    failing = rows.withColumn("name", F.when(F.col("x").isNull(), F.raise_error(F.lit("made up"))).otherwise(F.col("name")))
+
+    def refuse(target):
+        if target.sink == "bad":
+            raise RuntimeError("refused by the audit")
+
+    assert run_flow(spark, flow, sources={"s0": failing}).status == "ERROR"
+    assert run_flow(spark, flow, audit=refuse).status == "ERROR"
+    assert sorted(os.path.join(d, f) for d, _, files in os.walk(f"{scratch}/out") for f in files) == held
+    assert run_flow(spark, flow).status == "OK"
+    for name, fmt in (("one", "json"), ("two", "parquet"), ("bad", "parquet")):
+        assert spark.read.format(fmt).load(f"{scratch}/out/{name}.{fmt}").count() == (2 if mode == "APPEND" else 1)
+    assert not [f for f in os.listdir(f"{scratch}/out") if f.startswith("_")]
+
+
+def test_a_failing_move_takes_the_earlier_ones_back(spark, scratch, source, monkeypatch):
+    from sluice.sinks import fs
+
+    sinks = [{"name": "ok", "input": "s0"}, {"name": "bad", "input": "v0_ko"}]
+    flow = _flow("moves", f"{scratch}/out", [source], sinks)
+    run_flow(spark, flow)
+    before = {n: sorted(os.listdir(f"{scratch}/out/{n}.parquet")) for n in ("ok", "bad")}
+    rename, calls = fs.rename, []
+
+    def fourth_fails(session, a, b):
+        calls.append(b)
+        if len(calls) == 4:
+            raise OSError("made up")
+        rename(session, a, b)
+
+    monkeypatch.setattr(fs, "rename", fourth_fails)
+    assert run_flow(spark, flow).status == "ERROR"
+    assert {n: sorted(os.listdir(f"{scratch}/out/{n}.parquet")) for n in ("ok", "bad")} == before
+
+
+def test_an_existing_quarantine_is_refused_before_accepted_rows_are_written(spark, scratch, source):
+    flow = _flow("error", f"{scratch}/out", [source], [{"name": "ok", "input": "s0"}, {"name": "bad", "input": "v0_ko", "saveMode": "ERROR"}])
+    spark.range(1).write.parquet(f"{scratch}/out/bad.parquet")
+    assert run_flow(spark, flow).status == "ERROR" and os.listdir(f"{scratch}/out") == ["bad.parquet"]
