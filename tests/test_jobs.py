@@ -6,9 +6,9 @@ import os
 import pytest
 
 from oracle import assert_same
-from sluice.jobs import derivations, flows, lookups, replay, reports, rules, sinks, streams
+from sluice.jobs import derivations, flows, lookups, replay, reports, rules, safety, sinks, streams
 
-MODULES = [rules, derivations, reports, flows, sinks, streams, lookups, replay]
+MODULES = [rules, derivations, reports, flows, sinks, streams, lookups, replay, safety]
 
 
 def _jobs_with_sql():
