@@ -9,8 +9,8 @@ from sluice.plans.incremental import IncrementalLoad
 from sluice.streaming.ingest import latest_counts, read_stream, start_reject_counts
 from sluice.workspace import new_workdir, table
 
-# Landing batches loaded per run by batch_append_restart.
-BATCHES_PER_RUN = 32
+# Share of the listed batches that batch_append_restart loads before its stop.
+FIRST_RUN = 0.4
 
 
 def streaming_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,21 +32,34 @@ FROM person_raw WHERE event_ts IS NOT NULL GROUP BY 1
 """
 
 
+class Stopped(RuntimeError):
+    """Ends a run before it publishes its batches."""
+
+
 def batch_append_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landing batches validated in arrival order and appended a group per
-    run; a run resumes after the last committed batch.  Returns the final
-    committed state."""
+    """Landing batches validated in arrival order and appended to an accepted
+    and a quarantine table.  The first run loads some of them, the second is
+    stopped with its rows written but not published, and a new load resumes
+    where the first one ended.  Per row: batch_id, record_id, outcome and
+    errors."""
     out = new_workdir(spark, "batch_append_restart")
-    load = IncrementalLoad(
-        spark,
-        person_raw(spark, data_dir),
-        table(spark, data_dir, "landing_batches"),
-        STANDARD_RULES,
-        out,
-        group_size=BATCHES_PER_RUN,
-    )
-    load.run()
-    return load.outcomes()
+    batches = table(spark, data_dir, "landing_batches")
+
+    def load(**options) -> IncrementalLoad:
+        return IncrementalLoad(spark, person_raw(spark, data_dir), batches, STANDARD_RULES, out, **options)
+
+    def stop(batch_ids: list[int]) -> None:
+        raise Stopped(f"stopped before publishing {len(batch_ids)} batches")
+
+    first = load(group_size=1 + int(FIRST_RUN * batches.count()))
+    first.run_once()
+    try:
+        first.run_once(audit=stop)
+    except Stopped:
+        pass
+    resumed = load()
+    resumed.run()
+    return resumed.outcomes()
 
 
 BATCH_APPEND_RESTART_SQL = f"""
@@ -54,3 +67,26 @@ SELECT p.batch_id, p.record_id, CASE WHEN {STANDARD_PASS_SQL} THEN 'ok' ELSE 'ko
        {STANDARD_ERRORS_SQL} AS errors
 FROM person_raw p WHERE p.batch_id IN (SELECT batch_id FROM landing_batches)
 """
+
+
+def redelivery_replace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed files loaded so that a file delivered again replaces all that its
+    earlier deliveries left in both outputs.  First deliveries are loaded
+    first, then all others.  Per row of a file's last delivery: file_path,
+    attempt, batch_id, record_id, outcome and errors."""
+    out = new_workdir(spark, "redelivery_replace")
+    batches = table(spark, data_dir, "landing_batches")
+    for landed in (batches.where("attempt = 1"), batches):
+        load = IncrementalLoad(spark, person_raw(spark, data_dir), landed, STANDARD_RULES, out, key="file_path", newest=["attempt", "landed_at", "batch_id"])
+        load.run()
+    return load.outcomes(["file_path", "attempt", "batch_id", "record_id", "outcome", "errors"])
+
+
+REDELIVERY_REPLACE_SQL = f"""
+WITH last AS (
+  SELECT * FROM landing_batches
+  QUALIFY row_number() OVER (PARTITION BY file_path ORDER BY attempt DESC, landed_at DESC, batch_id DESC) = 1)
+SELECT b.file_path, b.attempt, p.batch_id, p.record_id, CASE WHEN {STANDARD_PASS_SQL} THEN 'ok' ELSE 'ko' END AS outcome,
+       {STANDARD_ERRORS_SQL} AS errors
+FROM person_raw p JOIN last b ON p.batch_id = b.batch_id
+"""

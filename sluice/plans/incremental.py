@@ -1,54 +1,50 @@
-"""Incremental loading of landing batches with append-only outputs.
-
-Batches are loaded in arrival order (``landed_at``, then ``batch_id``), a
-group at a time.  Each run of a group:
-
-1. picks the next pending batches: listed and absent from the commit log
-   (only the batch list and the log are read; a batch without rows commits
-   nothing);
-2. validates their rows and **appends** accepted and quarantined rows, each
-   tagged with the run's id (``run_id`` is a partition column);
-3. appends one commit record per batch, ``(run_id, batch_id)``.
-
-Readers see only rows whose ``(run_id, batch_id)`` is in the commit log.  A
-run that stops before its commit leaves files no reader sees, and the next
-run loads those batches again under a new run id, so a restart neither loses
-nor repeats a batch and no partial batch is ever visible.  Nothing is
-deleted.  Re-delivered batches carry their own ``batch_id`` and load again.
-
-Only the ids of one group travel to the Spark driver; the rows, the commit
-log and the join that hides uncommitted runs stay in Spark.
+"""Incremental loading of landed batches.
+
+Batches are loaded in arrival order (``landed_at``, then ``batch_id``), many at
+a time.  A run
+
+1. picks the next batches that have not been loaded;
+2. validates their rows in one pass and writes them, with a record of what was
+   loaded, to a folder of its own;
+3. moves everything into place together (see ``sluice.sinks.publish``).
+
+A run that stops earlier changes nothing, and the next one loads its batches
+again, so a restart neither loses nor repeats a batch.
+
+Rows lie in one folder per batch under ``accepted`` and ``quarantine``.  With a
+``key``, such as the path of the landed file, a batch is one delivery of that
+key, and only the newest delivery counts: its rows, if any, replace what earlier
+ones left in both outputs.  Deliveries may come in any order, or twice.
+
+Each of the batches in one run goes through the Spark driver as one small row;
+records never do.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-import uuid
-from typing import Any, Mapping, Sequence
+from typing import Any, Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from sluice.functions.catalog import Catalog
-from sluice.operators.validate import DEFAULT_DT, DEFAULT_ERRORS, plan
+from sluice.operators.validate import DEFAULT_DT, plan, taken_names
 from sluice.sinks import fs
+from sluice.sinks.publish import Publication
+from sluice.workspace import now_utc
 
-COMMITS = "_commits"
-COMMIT_SCHEMA = "run_id string, batch_id bigint, committed_at timestamp"
-OUTCOME_SCHEMA = "batch_id bigint, record_id bigint, outcome string, errors array<string>"
-
-
-class StopBeforeCommit(RuntimeError):
-    """Raised on request after a group's outputs are written but before its
-    commit, to exercise restarts."""
+OUTPUTS = {"ok": "accepted", "ko": "quarantine"}
+LOADED = "loaded"
 
 
 class IncrementalLoad:
     """Load ``records`` batch by batch into ``out_dir``.
 
-    ``batches`` lists the landed batches (``batch_id``, ``landed_at``);
-    ``records`` holds the rows with their ``batch_id``.
-    """
+    ``batches`` lists the landed batches: ``batch_id``, ``landed_at`` and, with
+    a ``key``, that column and those of ``newest``, by which the deliveries of
+    one key are ordered.  Without a key, batches that have no records yet wait
+    until they have some.  ``group_size`` is the number of batches per run."""
 
     def __init__(
         self,
@@ -58,98 +54,90 @@ class IncrementalLoad:
         validations: Sequence[Mapping[str, Any]],
         out_dir: str,
         catalog: Catalog | None = None,
-        group_size: int = 16,
-        out_format: str = "parquet",
+        group_size: int = 1000,
+        key: str | None = None,
+        newest: Sequence[str] = ("landed_at", "batch_id"),
     ):
+        if taken_names(records, ["outcome", "errors", DEFAULT_DT, "part"]):
+            raise ValueError(f"records must not have columns named outcome, errors, {DEFAULT_DT} or part")
         self.spark = spark
         self.records = records
-        self.batches = batches.select("batch_id", "landed_at")
+        self.key = key
+        self.newest = list(newest) if key else ["landed_at", "batch_id"]
+        kept = dict.fromkeys(["batch_id", "landed_at", *([key] if key else []), *self.newest])
+        part = F.substring(F.sha2(F.col(key or "batch_id").cast("string"), 256), 1, 32)
+        self.batches = batches.select(*kept, part.alias("part"))
         self.validations = validations
         self.out_dir = out_dir.rstrip("/")
         self.catalog = catalog or Catalog()
         self.group_size = group_size
-        self.fmt = out_format
 
     # -- state ------------------------------------------------------------
-    def commits(self) -> DataFrame:
-        path = f"{self.out_dir}/{COMMITS}"
+    def _stored(self, name: str, schema: StructType) -> DataFrame:
+        path = f"{self.out_dir}/{name}"
         if not fs.exists(self.spark, path):
-            return self.spark.createDataFrame([], COMMIT_SCHEMA)
-        return self.spark.read.schema(COMMIT_SCHEMA).json(path)
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
+
+    def loaded(self) -> DataFrame:
+        """The batches whose rows the outputs hold."""
+        return self._stored(LOADED, self.batches.schema)
 
     def pending(self) -> DataFrame:
-        """Listed batches not yet committed, in arrival order.  Only the
-        batch list and the commit log are read, never the records."""
-        todo = self.batches.join(self.commits().select("batch_id"), "batch_id", "left_anti")
-        return todo.orderBy("landed_at", "batch_id")
+        """Batches to load, in arrival order."""
+        order = lambda side: F.struct(*(F.col(f"{side}.{c}") for c in self.newest))
+        if self.key:
+            rows = self.batches.groupBy("part").agg(F.max_by(F.struct(*self.batches.columns), F.struct(*self.newest)).alias("b")).select("b.*")
+        else:
+            rows = self.batches.join(self.records.select("batch_id").distinct(), "batch_id", "left_semi")
+        same = (F.col("b.part") == F.col("l.part")) & (order("l") >= order("b"))
+        return rows.alias("b").join(self.loaded().alias("l"), same, "left_anti").orderBy("landed_at", "batch_id")
 
     # -- work ---------------------------------------------------------------
-    def run_once(self, stop_before_commit: bool = False) -> list[int]:
-        """Load the next group; returns its batch ids (empty when done)."""
-        ids = [r["batch_id"] for r in self.pending().limit(self.group_size).collect()]
-        if ids:
-            self._load(ids, stop_before_commit)
+    def run_once(self, audit: Callable[[list[int]], None] | None = None) -> list[int]:
+        """Load the next batches; returns their ids, none when all is done.
+        ``audit`` is called when their rows are written and before any output
+        changes; an error that it raises stops the run."""
+        group = self.pending().limit(self.group_size).collect()
+        ids = [r["batch_id"] for r in group]
+        if not ids:
+            return ids
+        publication = Publication(self.spark)
+        try:
+            folder = publication.folder(self.out_dir)
+            taken = self.spark.createDataFrame(group, self.batches.schema)
+            taken.repartition(1).write.partitionBy("part").parquet(f"{folder}/{LOADED}")
+            run_ts = now_utc()
+            rows = self.records.where(F.col("batch_id").between(min(ids), max(ids))).join(taken.select("batch_id", "part"), "batch_id").select(*self.records.columns, "part")
+            judged = plan(rows, self.validations, self.catalog, run_ts).outcomes().drop("failed_step").withColumn(DEFAULT_DT, F.lit(run_ts))
+            judged.hint("rebalance", "outcome", "part").write.partitionBy("outcome", "part").parquet(f"{folder}/rows")
+            if audit is not None:
+                audit(ids)
+            for part in (r["part"] for r in group):
+                for outcome, name in OUTPUTS.items():
+                    publication.replace(f"{folder}/rows/outcome={outcome}/part={part}", f"{self.out_dir}/{name}/part={part}")
+                publication.replace(f"{folder}/{LOADED}/part={part}", f"{self.out_dir}/{LOADED}/part={part}")
+            publication.publish()
+        finally:
+            publication.close()
         return ids
 
     def run(self, max_groups: int | None = None) -> int:
-        """Load groups until nothing is pending (or ``max_groups`` ran).
-
-        Pending batches are listed once per block of groups rather than once
-        per group; only the ids of one block reach the Spark driver."""
+        """Load until nothing is pending, or ``max_groups`` runs were made."""
         n = 0
-        block = self.group_size * 16
-        while max_groups is None or n < max_groups:
-            ids = [r["batch_id"] for r in self.pending().limit(block).collect()]
-            if not ids:
-                break
-            for i in range(0, len(ids), self.group_size):
-                if max_groups is not None and n >= max_groups:
-                    break
-                self._load(ids[i : i + self.group_size])
-                n += 1
+        while (max_groups is None or n < max_groups) and self.run_once():
+            n += 1
         return n
 
-    def _load(self, ids: list[int], stop_before_commit: bool = False) -> None:
-        """Validate and append one group, then commit it."""
-        run_id = uuid.uuid4().hex
-        run_ts = _dt.datetime.now(_dt.timezone.utc)
-        # Pushed to the scan: partition pruning or row-group skipping.
-        rows = self.records.filter(F.col("batch_id").isin(ids))
-        v = plan(rows, self.validations, self.catalog, run_ts)
-        tag = F.lit(run_id).alias("run_id")
-        accepted = v.accepted().select("*", F.lit(run_ts).alias(DEFAULT_DT), tag)
-        rejected = v.rejected(run_ts).select("*", tag)
-        for name, df in (("accepted", accepted), ("quarantine", rejected)):
-            df.write.mode("append").partitionBy("run_id").format(self.fmt).save(f"{self.out_dir}/{name}")
-        if stop_before_commit:
-            raise StopBeforeCommit(f"stopped before committing batches {ids}")
-        commit = self.spark.createDataFrame([(run_id, int(i), run_ts) for i in ids], COMMIT_SCHEMA)
-        commit.coalesce(1).write.mode("append").json(f"{self.out_dir}/{COMMITS}")
-
     # -- results ------------------------------------------------------------
-    def committed(self, name: str) -> DataFrame | None:
-        """Committed rows of ``accepted`` or ``quarantine`` (None before the
-        first write)."""
-        path = f"{self.out_dir}/{name}"
-        if not fs.exists(self.spark, path):
-            return None
-        rows = self.spark.read.format(self.fmt).load(path)
-        keys = self.commits().select("run_id", "batch_id")
-        return rows.join(keys, ["run_id", "batch_id"], "left_semi")
-
-    def outcomes(self) -> DataFrame:
-        """Per committed row: batch_id, record_id, outcome and errors."""
-        ok = self.committed("accepted")
-        ko = self.committed("quarantine")
-        empty = F.array().cast("array<string>")
-        parts = []
-        if ok is not None:
-            parts.append(ok.select("batch_id", "record_id", F.lit("ok").alias("outcome"), empty.alias("errors")))
-        if ko is not None:
-            parts.append(ko.select("batch_id", "record_id", F.lit("ko").alias("outcome"), F.col(DEFAULT_ERRORS).alias("errors")))
-        if not parts:
-            return self.spark.createDataFrame([], OUTCOME_SCHEMA)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+    def output(self, name: str) -> DataFrame:
+        """The rows of ``accepted`` or ``quarantine``: the records' columns, the
+        run time and the messages, with the columns of their batch."""
+        fields = StructType([*self.records.schema.fields]).add(DEFAULT_DT, "timestamp").add("errors", ArrayType(StringType())).add("part", "string")
+        batch = self.loaded().select("batch_id", *(c for c in self.batches.columns if c not in ("batch_id", "part") and c not in self.records.columns))
+        return self._stored(name, fields).join(batch, "batch_id").drop("part")
+
+    def outcomes(self, columns: Sequence[str] = ("batch_id", "record_id", "outcome", "errors")) -> DataFrame:
+        """Columns of every loaded row; its outcome is ok or ko."""
+        ok, ko = (self.output(name).withColumn("outcome", F.lit(outcome)) for outcome, name in OUTPUTS.items())
+        return ok.unionByName(ko).select(*columns)

@@ -28,18 +28,26 @@ class Publication:
         self.made: list[str] = []  # folders above them that did not exist before
         self.staged: list[tuple[str, str, str]] = []
 
-    def stage(self, target: str, mode: str) -> str:
-        """Where to write the rows meant for ``target``, whose save mode is
-        overwrite, append, ignore or error."""
-        parent = target.rsplit("/", 1)[0]
+    def folder(self, parent: str) -> str:
+        """This run's folder in a parent folder."""
         folder = f"{parent}/{self.name}"
         if folder not in self.folders:
             self.made += [p for p in fs.missing_parents(self.spark, folder) if p not in self.made]
             self.folders.append(folder)
-        path = f"{folder}/{len(self.staged)}"
+        return folder
+
+    def stage(self, target: str, mode: str) -> str:
+        """Where to write the rows meant for ``target``, whose save mode is
+        overwrite, append, ignore or error."""
+        path = f"{self.folder(target.rsplit('/', 1)[0])}/{len(self.staged)}"
         self.staged.append((path, target, mode))
         return path
 
+    def replace(self, path: str, target: str) -> None:
+        """Let a folder below the run's own one take the place of ``target``.
+        If there is no such folder, the target ends up empty."""
+        self.staged.append((path, target, "overwrite"))
+
     def publish(self) -> None:
         """Move every dataset to its target, or none."""
         done: list[tuple[str, str]] = []
@@ -59,7 +67,8 @@ class Publication:
                     raise FileExistsError(f"target '{target}' already exists")
                 if held:
                     move(target, f"{path}-replaced")
-                move(path, target)
+                if fs.exists(self.spark, path):
+                    move(path, target)
         except BaseException:
             for source, to in reversed(done):
                 fs.rename(self.spark, to, source)

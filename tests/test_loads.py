@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from sluice.plans.incremental import IncrementalLoad, StopBeforeCommit
+from sluice.plans.incremental import IncrementalLoad
 from sluice.streaming.ingest import ingested, latest_counts, read_stream, start_ingest, start_reject_counts
 
 STANDARD = [{"field": "office", "validations": ["notEmpty"]}, {"field": "age", "validations": ["notNull"]}]
@@ -43,12 +43,51 @@ def test_stop_and_restart_neither_loses_nor_repeats(spark, scratch):
 
     load = IncrementalLoad(spark, _records(spark), _batches(spark), STANDARD, f"{scratch}/b", group_size=2)
     first = load.run_once()
-    assert first == [50, 5]  # arrival order: batch 50 landed first, then the latest ids
-    with pytest.raises(StopBeforeCommit):
-        load.run_once(stop_before_commit=True)
-    assert {k[0] for k in _state(load)} == {5}  # the stopped group is not visible
+    assert first == [5, 4]  # arrival order: the latest ids landed first; batch 50 has no rows yet
+    files = _files(f"{scratch}/b")
+
+    def stop(ids):
+        raise KeyboardInterrupt
+
+    with pytest.raises(KeyboardInterrupt):
+        load.run_once(audit=stop)
+    assert _files(f"{scratch}/b") == files  # the stopped run leaves no rows behind
     load.run()
     assert _state(load) == want
+    late = _records(spark).unionByName(spark.createDataFrame([(500, 50, 30, "HQ")], _records(spark).schema))
+    later = IncrementalLoad(spark, late, _batches(spark), STANDARD, f"{scratch}/b")
+    assert later.run_once() == [50] and later.run_once() == []
+    assert _state(later) == want + Counter([(50, 500, "ok", ())])
+
+
+def _files(path):
+    return sorted(os.path.join(d, f) for d, _, files in os.walk(path) for f in files)
+
+
+def test_loads_in_which_all_rows_pass_or_fail_can_be_read(spark, scratch):
+    for name, age in (("pass", 5), ("fail", None)):
+        rows = spark.createDataFrame([(1, 0, age, "HQ")], "record_id bigint, batch_id bigint, age bigint, office string")
+        load = IncrementalLoad(spark, rows, _batches(spark), STANDARD, f"{scratch}/{name}")
+        load.run()
+        assert [r["outcome"] for r in load.outcomes().collect()] == ["ok" if age else "ko"]
+
+
+def test_the_last_delivery_of_a_file_counts_in_any_order(spark, scratch):
+    # file a comes three times, the last time empty; file b twice with one attempt number
+    landed = [(1, "a", 1, 0), (2, "a", 2, 1), (3, "b", 1, 5), (4, "b", 1, 7), (5, "c", 1, 2), (6, "a", 3, 3)]
+    batches = spark.createDataFrame([(b, f, n, T0 + dt.timedelta(days=d)) for b, f, n, d in landed], "batch_id bigint, file_path string, attempt int, landed_at timestamp")
+    rows = [(10 * b + i, b, None if i else 5, "HQ") for b in range(1, 6) for i in range(3)]
+    records = spark.createDataFrame(rows, "record_id bigint, batch_id bigint, age bigint, office string")
+    states = []
+    for n, order in enumerate([[[1, 2, 3, 4, 5, 6]], [[6], [4], [2], [1], [3], [5], [5]], [[1, 3], [2, 4], [5, 6, 1]]]):
+        for group in order:
+            load = IncrementalLoad(spark, records, batches.where(F.col("batch_id").isin(group)), STANDARD, f"{scratch}/{n}", key="file_path", newest=["attempt", "landed_at", "batch_id"])
+            load.run()
+        states.append(_state(load))
+        assert {b for b, *_ in states[-1]} == {4, 5}
+        stored = spark.read.parquet(f"{scratch}/{n}/accepted").unionByName(spark.read.parquet(f"{scratch}/{n}/quarantine"))
+        assert stored.count() == 6  # earlier rows are gone, not only hidden
+    assert states[0] == states[1] == states[2]
 
 
 def test_stream_restart_gives_the_batch_result(spark, scratch):
