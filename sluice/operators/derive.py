@@ -3,83 +3,32 @@
 ``add_fields`` appends one column per entry, in declared order; an entry may
 use a column added earlier in the same list.  Every entry is a projection
 (``select("*", expr.alias(name))``), so derivation is narrow and shuffle-free,
-with one exception handled specially below.
+apart from values over groups of rows.
 
-Window templates.  A template such as ``count(1) OVER (PARTITION BY field1)``
-is valid Spark SQL, but a window without ORDER BY sends every row of a key to
-one task; when one key holds a large share of the rows that task becomes the
-whole job.  Such an unordered whole-partition aggregate has the same value as
-a grouped aggregate joined back on the key, so it is planned that way:
-partial aggregation runs before the shuffle (a hot key costs one row per
-input partition), and the joined side has one row per distinct key, which
-adaptive execution broadcasts when it is small and otherwise joins by
-sort-merge with skew splitting.  Ordered windows and frames keep Spark's
-window operator.
+Templates may hold any expression, windows included.  Values over a whole
+group, and ranks, are computed without gathering a group in one task; see
+``sluice.operators.groups``.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import logging
-import re
 from typing import Any, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions.catalog import Catalog
+from sluice.operators.groups import GroupValue, lift, with_group_values
 from sluice.operators.validate import taken_names
 
 log = logging.getLogger(__name__)
 
-# aggregate OVER (PARTITION BY keys) with nothing after the keys.
-_GROUP_WINDOW = re.compile(
-    r"^\s*(?P<agg>.*\S)\s+over\s*\(\s*partition\s+by\s+(?P<keys>.+?)\s*\)\s*$",
-    re.IGNORECASE | re.DOTALL,
-)
-_ORDERED = re.compile(r"\b(order\s+by|rows|range)\b|\bover\b", re.IGNORECASE)
-
-
 class DerivationError(ValueError):
     """A derivation cannot be planned."""
 
 
-def _one_call(sql: str) -> bool:
-    """True if the text is one function call with nothing around it.  Text with
-    quotes is left to Spark, as brackets inside them mean nothing."""
-    if not re.match(r"^\w+\s*\(", sql) or re.search("['\"`]", sql):
-        return False
-    depth = 0
-    for i, c in enumerate(sql):
-        depth += (c == "(") - (c == ")")
-        if c == ")" and depth == 0:
-            return i == len(sql) - 1
-    return False
-
-
-def _group_window(sql: str) -> tuple[str, list[str]] | None:
-    from sluice.functions.catalog import split_fields
-
-    m = _GROUP_WINDOW.match(sql)
-    if not m:
-        return None
-    agg, keys = m.group("agg"), m.group("keys")
-    if _ORDERED.search(keys) or _ORDERED.search(agg) or not _one_call(agg):
-        return None
-    return agg, split_fields(keys)
-
-
-def _add_group_aggregate(df: DataFrame, name: str, agg: str, keys: list[str]) -> DataFrame:
-    """df plus ``agg`` per key group, joined back null-safely on the keys."""
-    key_names = [f"__gk{i}" for i in range(len(keys))]
-    left = df.select("*", *[F.expr(k).alias(n) for k, n in zip(keys, key_names)])
-    right_names = [f"__gr{i}" for i in range(len(keys))]
-    right = df.groupBy(*[F.expr(k).alias(n) for k, n in zip(keys, right_names)]).agg(F.expr(agg).alias(name))
-    cond = [left[a].eqNullSafe(right[b]) for a, b in zip(key_names, right_names)]
-    joined = left.join(right, on=cond, how="left")
-    return joined.select(*[left[f"`{c}`"] for c in df.columns], right[f"`{name}`"])
-
-
 def add_fields(
     df: DataFrame,
     entries: Sequence[Mapping[str, Any]],
@@ -99,11 +48,9 @@ def add_fields(
         if taken_names(out, [name]):
             raise DerivationError(f"derived column '{name}' already exists in the input")
         sql = catalog.bind(e["function"], e.get("fields"), e.get("additional"), run_ts)
-        grouped = _group_window(sql)
-        if grouped is not None:
-            out = _add_group_aggregate(out, name, *grouped)
-        else:
-            out = out.select("*", F.expr(sql).alias(name))
+        values: dict[GroupValue, str] = {}
+        lifted = lift(sql, values)
+        out = with_group_values(out, values).select("*", F.expr(lifted).alias(name)).drop(*values.values())
     return out
 
 

@@ -26,7 +26,8 @@ ones) is computed in the same single pass: the failing step of a row is the
 first step whose verdict is not TRUE, and the row carries that step's
 messages.  When a rule holds a window expression its verdict depends on
 which rows a step sees, so those validations run the steps one after the
-other instead.
+other instead.  Such rules compare a row with its whole group, and no group has
+to fit in one task; see ``sluice.operators.groups``.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 import re
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property, reduce
 from typing import Any, Iterable, Mapping, Sequence
 
@@ -43,6 +44,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, MapType, StructType
 
 from sluice.functions.catalog import Catalog, CatalogError, field_label, split_fields
+from sluice.operators.groups import GroupValue, lift, with_group_values
 
 # Default names of the quarantine's audit columns: the run time and the
 # list of failure messages ('<field>: error validation <rule>').
@@ -232,6 +234,18 @@ def error_list(checks: Sequence[RuleCheck]) -> Column:
     return once(F.expr(f"array_remove(array({items}), '')"))
 
 
+def _lifted(df: DataFrame, steps: Sequence[Sequence[RuleCheck]]) -> tuple[DataFrame, list[list[RuleCheck]]]:
+    """Columns for the values over groups that the checks use, and the checks
+    reading them.  Windows that stay in a check become columns as well."""
+    values: dict[GroupValue, str] = {}
+    lifted = [[replace(c, sql=lift(c.sql, values)) for c in step] for step in steps]
+    df = with_group_values(df, values)
+    left = [c for step in lifted for c in step if c.windowed]
+    named = {c: f"__window{i}" for i, c in enumerate(left)}
+    df = df.select("*", *(F.expr(c.sql).alias(n) for c, n in named.items()))
+    return df, [[replace(c, sql=f"`{named[c]}`") if c in named else c for c in step] for step in lifted]
+
+
 def taken_names(df: DataFrame, names: Sequence[str]) -> list[str]:
     """The names that df's columns already have, as the session compares them."""
     exact = df.sparkSession.conf.get("spark.sql.caseSensitive", "false") == "true"
@@ -283,21 +297,23 @@ class Validation:
         (NULL when accepted) and its messages (empty when accepted)."""
         if self.windowed and len(self.steps) > 1:
             return self._annotated_chained(failed_col, errors_col)
+        if self.windowed:
+            df, steps = _lifted(self.df, self.steps)
+            own = [F.col(f"`{c}`") for c in self.df.columns]
+            return Validation(df, steps, self.step_numbers).annotated(failed_col, errors_col).select(*own, failed_col, errors_col)
         failed = self._failed_step().cast("int")
         return self.df.select("*", failed.alias(failed_col), self._errors(failed).alias(errors_col))
 
     def _annotated_chained(self, failed_col: str, errors_col: str) -> DataFrame:
         current = self.df
         parts = []
+        own = [F.col(f"`{c}`") for c in self.df.columns]
         for n, step in zip(self.step_numbers, self.steps):
-            marked = current.withColumn("__passed", _passed(step))
-            parts.append(
-                marked.filter(~F.col("__passed"))
-                .drop("__passed")
-                .withColumn(failed_col, F.lit(n).cast("int"))
-                .withColumn(errors_col, error_list(step))
-            )
-            current = marked.filter(F.col("__passed")).drop("__passed")
+            df, (lifted,) = _lifted(current, [step])
+            marked = df.withColumn("__passed", _passed(lifted))
+            failed = marked.filter(~F.col("__passed"))
+            parts.append(failed.select(*own, F.lit(n).cast("int").alias(failed_col), error_list(lifted).alias(errors_col)))
+            current = marked.filter(F.col("__passed")).select(*own)
         parts.append(
             current.withColumn(failed_col, F.lit(None).cast("int")).withColumn(
                 errors_col, F.array().cast("array<string>")
