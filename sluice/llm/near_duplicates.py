@@ -9,19 +9,24 @@ In a bucket the member with the least id is the centre and all others are
 compared with it, so a bucket gives no more pairs than members.  Every
 candidate is confirmed on the full sets.  Buckets with one centre form a
 family.  Where a family is still in several parts afterwards, its members are seen as
-changes to the centre.  A member that the centre is not similar to can only be
-similar to one that shares an added run of words with it, or whose numbers of
-added and missing runs are small enough.  Such pairs are compared as well, so no
-link is lost to the shape of the first ones.
+changes to the centre.  Similar members of different parts share some of these
+changes, so those that do are compared as well, and no link is lost to the
+shape of the first ones.
+
+Pairs whose signatures differ by more than five and a half standard deviations
+from what the wanted similarity gives are not confirmed.  That loses a link
+with a chance below one in ten million.
 
 Documents without words have no set and link with nothing.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.llm.batches import HASHED_BYTES, by_text_bytes, text_of
@@ -32,6 +37,7 @@ from sluice.llm.storage import stored
 BANDS, ROWS = 40, 7
 BINS = BANDS * ROWS
 WORDS = -(-BINS // 64)
+FIRST_CHANGES = 16  # changes by which members meet in stars
 _PROBES = np.argsort(np.random.default_rng(5).random((BINS, BINS)), axis=1)  # where each bin looks when it is empty
 
 
@@ -153,23 +159,93 @@ def _may_reach(percent: int):
 
 
 def _changes(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Members (family, id, ...) with the shingles that their family's centre
-    lacks (added), and how many of the centre's they lack (missing)."""
+    """Members (family, id, ...) with their changes to the family's centre,
+    ascending: the shingles that only one of the two has, told apart by a bit;
+    more and missing are their numbers."""
 
     def compare(batches):
         for batch in batches:
-            added, missing = [], []
+            changed, more, missing = [], [], []
             for own, centre in zip(batch.column("own"), batch.column("centre")):
                 own, centre = np.frombuffer(own.as_buffer(), np.uint64), np.frombuffer(centre.as_buffer(), np.uint64)
-                new = np.setdiff1d(own, centre, assume_unique=True)
-                added.append(new.view(np.int64))
-                missing.append(len(centre) - (len(own) - len(new)))
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), pa.array(added, pa.list_(pa.int64())), pa.array(missing, pa.int64())], [*names, "added", "missing"])
+                new, gone = np.setdiff1d(own, centre, assume_unique=True), np.setdiff1d(centre, own, assume_unique=True)
+                more.append(len(new))
+                missing.append(len(gone))
+                changed.append(np.sort(np.concatenate([new | np.uint64(1), gone & ~np.uint64(1)])).view(np.int64))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), pa.array(more, pa.int32()), pa.array(missing, pa.int32()), pa.array(changed, pa.list_(pa.int64()))], [*names, "more", "missing", "changed"])
 
     names = members.columns
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in members.schema)
     both = members.join(sets.withColumnRenamed("shingles", "own"), "id").join(sets.select(F.col("id").alias("family"), F.col("shingles").alias("centre")), "family")
-    return both.mapInArrow(compare, f"{fields}, added array<bigint>, missing bigint")
+    return both.mapInArrow(compare, f"{fields}, more int, missing int, changed array<bigint>")
+
+
+def _parts(families: DataFrame, links: DataFrame) -> DataFrame:
+    """Members (family, id, n, bits, component, largest) of the families that
+    the links leave in several parts, without the centres."""
+    placed = families.join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    held = placed.groupBy("family", "component").agg(F.count(F.lit(1)).alias("held"))
+    split = held.groupBy("family").agg(F.count(F.lit(1)).alias("parts"), F.max(F.struct("held", "component"))["component"].alias("largest")).where("parts > 1")
+    return placed.join(split.select("family", "largest"), "family").where("id <> family")
+
+
+def _candidates(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """The distinct pairs (a, b) of ids that may have the similarity."""
+    facts = members.groupBy("id").agg(F.first("n").alias("n"), F.first("bits").alias("bits"))
+    ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    both = ordered.join(facts.alias("x"), F.col("a") == F.col("x.id")).join(facts.alias("y"), F.col("b") == F.col("y.id"))
+    return both.where(_may_reach(percent)).select("a", "b")
+
+
+def _links_of_parts(families: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All links, those between members that the centre is not similar to
+    included.
+
+    Of two similar members in different parts, one is not similar to the
+    centre, so they share changes to it.  How few of a member's changes the other
+    one can share follows from its size: similar members always share one of
+    the first (100 - percent) / percent * n + 1 in any order.  The order here
+    puts changes of a single part first and frequent ones last, so members that
+    only share a common passage do not meet.
+
+    Before that, members meet one of those with equal changes among their
+    first ones, another one in every round, as long as that joins parts.  A
+    large group that is far from the centre thus joins without all its pairs."""
+    left = _parts(families, links)
+    inside = left.groupBy("id").agg(F.collect_set("family").alias("families"))
+    changes = stored(_changes(left.select("family", "id").join(inside, "id"), sets), "changes")
+    added = lambda run: run.bitwiseAND(1) == 1
+    far = 100 * F.col("more") > (100 - percent) * F.col("n")
+    for number in count(1):
+        left = stored(left, "parts")
+        held = left.join(changes, ["family", "id"]).select("family", "id", "component", F.explode(F.slice(F.when(far, F.filter("changed", added)).otherwise(F.col("changed")), 1, FIRST_CHANGES)).alias("run"))
+        star = F.min_by(F.struct("id", "component"), F.xxhash64("id", F.lit(number))).alias("y")
+        stars = held.groupBy("family", "run").agg(star, F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+        met = held.join(stars, ["family", "run"]).where("component <> y.component").select(F.col("id").alias("a"), F.col("y.id").alias("b"))
+        more = stored(_confirmed(_candidates(met, left, percent), sets, percent), "links")
+        if more.isEmpty():
+            break
+        links = links.unionByName(more)
+        left = _parts(families, links)
+
+    held = left.join(changes, ["family", "id"]).select("family", "id", "component", "n", "more", "missing", "families", F.explode("changed").alias("run"))
+    common = held.groupBy("family", "run").agg(F.count(F.lit(1)).alias("holders"), F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    shared = held.join(common.select("family", "run", "holders"), ["family", "run"]).withColumn("added", added(F.col("run")).cast("int"))
+    own, order = Window.partitionBy("family", "id"), Window.partitionBy("family", "id").orderBy("holders", "run")
+    # changes without another part are the first ones
+    nth = F.row_number().over(order) + F.col("more") + F.col("missing") - F.count(F.lit(1)).over(own)
+    nth_added = F.sum("added").over(order) + F.col("more") - F.sum("added").over(own)
+    shared = shared.withColumns({"nth": nth, "nth_added": nth_added})
+    by_added = (F.col("added") == 1) & (F.col("nth_added") <= F.floor((100 - percent) * F.col("n") / 100) + 1)
+    by_missing = (F.col("added") == 0) & ~far & (F.col("nth") <= F.floor((100 - percent) * F.col("n") / percent) + 1)
+    shared = stored(shared.where(by_added | by_missing).select("family", "run", "id", "component", "n", "more", "missing", "families"), "shared-changes")
+    # members that share several families meet in the least one
+    same = (F.col("x.family") == F.col("y.family")) & (F.col("x.family") == F.array_min(F.array_intersect("x.families", "y.families"))) & (F.col("x.run") == F.col("y.run")) & (F.col("x.component") < F.col("y.component"))
+    # the least that two sets of changes differ by; those that share an added run meet by that one
+    apart = F.when(added(F.col("x.run")), F.abs(F.col("x.more") - F.col("y.more"))).otherwise(F.col("x.more") + F.col("y.more")) + F.abs(F.col("x.missing") - F.col("y.missing"))
+    near = (100 + percent) * apart <= (100 - percent) * (F.col("x.n") + F.col("y.n"))
+    met = shared.alias("x").join(shared.alias("y"), same & near).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+    return links.unionByName(_confirmed(stored(_candidates(met, left, percent), "pairs"), sets, percent))
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -193,28 +269,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
     near = families.join(centres, "family").where((F.col("id") != F.col("family")) & (100 * F.least("n", "size") >= percent * F.greatest("n", "size")))
     links = stored(_confirmed(near.select(F.col("family").alias("a"), F.col("id").alias("b")), sets, percent), "links")
 
-    # families in several parts: every pair between parts has a member outside the largest one
-    left = families.join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    parts = left.groupBy("family", "component").agg(F.count(F.lit(1)).alias("held"))
-    split = parts.groupBy("family").agg(F.count(F.lit(1)).alias("parts"), F.max(F.struct("held", "component"))["component"].alias("largest")).where("parts > 1")
-    left = left.join(split.select("family", "largest"), "family").where("id <> family")
-    inside = left.groupBy("id").agg(F.collect_set("family").alias("families"))
-    left = stored(_changes(left.join(inside, "id"), sets).withColumn("more", F.size("added")), "changes")
-    x, y = left.where("component <> largest"), left
-    # every pair between parts has a member outside the largest one
-    once = (F.col("x.component") != F.col("y.component")) & ((F.col("y.component") == F.col("y.largest")) | (F.col("x.id") < F.col("y.id")))
-    # members that share several families are compared in the least one
-    same = (F.col("x.family") == F.col("y.family")) & (F.col("x.family") == F.array_min(F.array_intersect("x.families", "y.families")))
-    # the least that two sets of changes can differ by
-    near = (100 + percent) * (F.abs(F.col("x.more") - F.col("y.more")) + F.abs(F.col("x.missing") - F.col("y.missing"))) <= (100 - percent) * (F.col("x.n") + F.col("y.n"))
-    by_run = [t.select("*", F.explode("added").alias("run")).drop("added").alias(c) for t, c in ((x, "x"), (y, "y"))]
-    shared_run = by_run[0].join(by_run[1], same & (F.col("x.run") == F.col("y.run")) & once & near & _may_reach(percent))
-    apart = F.col("x.more") + F.col("y.more") + F.abs(F.col("x.missing") - F.col("y.missing"))
-    few = (100 + percent) * apart <= (100 - percent) * (F.col("x.n") + F.col("y.n"))
-    few_changes = x.alias("x").join(y.alias("y"), same & few & once & _may_reach(percent))
-    pair = [F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")]
-    more = stored(shared_run.select(pair).union(few_changes.select(pair)).distinct(), "pairs")
-    joined = components(links.unionByName(_confirmed(more, sets, percent)))
+    joined = components(_links_of_parts(families, links, sets, percent))
 
     named = classes.select("set_a", "set_b", "class").join(joined.withColumnRenamed("id", "class"), "class", "left")
     named = named.select("set_a", "set_b", F.coalesce("component", "class").alias("component_id"))
