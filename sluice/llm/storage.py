@@ -11,6 +11,8 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from sluice.workspace import new_workdir
 
+BROADCAST_ROWS = 500_000  # of three numbers each, about 30 MB
+
 
 def stored(df: DataFrame, label: str) -> DataFrame:
     """The same rows, written as Parquet under the shared work folder and read
@@ -54,5 +56,7 @@ def numbered(ranked: DataFrame, key: str, out: str) -> DataFrame:
     that holds most rows costs no more than another."""
     sizes = ranked.groupBy(key, "_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select(key, "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    starts = stored(sizes.select(key, "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")), "starts")
+    if starts.count() <= BROADCAST_ROWS:  # then the rows themselves need no shuffle
+        starts = F.broadcast(starts)
     return ranked.join(starts, [key, "_part"]).withColumn(out, F.col("_start") + F.col("_rank")).drop("_start", "_rank", "_part")
