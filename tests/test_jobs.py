@@ -6,9 +6,9 @@ import os
 import pytest
 
 from oracle import assert_same
-from sluice.jobs import comparisons, derivations, flows, lookups, replay, reports, rules, safety, sinks, streams
+from sluice.jobs import batches, comparisons, derivations, flows, lookups, replay, reports, rules, safety, sinks, streams
 
-MODULES = [rules, derivations, reports, flows, sinks, streams, lookups, replay, safety, comparisons]
+MODULES = [rules, derivations, reports, flows, sinks, streams, lookups, replay, safety, comparisons, batches]
 
 
 def _jobs_with_sql():
