@@ -70,8 +70,10 @@ class Publication:
                 if fs.exists(self.spark, path):
                     move(path, target)
         except BaseException:
+            folders, self.folders = self.folders, []  # kept if a move cannot be taken back
             for source, to in reversed(done):
                 fs.rename(self.spark, to, source)
+            self.folders = folders
             raise
 
     def close(self) -> None:

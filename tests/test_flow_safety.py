@@ -146,6 +146,25 @@ def test_a_failing_move_takes_the_earlier_ones_back(spark, scratch, source, monk
     assert {n: sorted(os.listdir(f"{scratch}/out/{n}.parquet")) for n in ("ok", "bad")} == before
 
 
+def test_replaced_rows_stay_if_moves_cannot_be_taken_back(spark, scratch, source, monkeypatch):
+    from sluice.sinks import fs
+
+    flow = _flow("moves", f"{scratch}/out", [source], [{"name": "ok", "input": "s0"}, {"name": "bad", "input": "v0_ko"}])
+    run_flow(spark, flow)
+    held = {f for _, _, files in os.walk(f"{scratch}/out") for f in files if f.startswith("part")}
+    rename, calls = fs.rename, []
+
+    def fails_from_the_second(session, a, b):
+        calls.append(b)
+        if len(calls) > 1:
+            raise OSError("made up")
+        rename(session, a, b)
+
+    monkeypatch.setattr(fs, "rename", fails_from_the_second)
+    assert run_flow(spark, flow).status == "ERROR"
+    assert held <= {f for _, _, files in os.walk(f"{scratch}/out") for f in files}
+
+
 def test_an_existing_quarantine_is_refused_before_accepted_rows_are_written(spark, scratch, source):
     flow = _flow("error", f"{scratch}/out", [source], [{"name": "ok", "input": "s0"}, {"name": "bad", "input": "v0_ko", "saveMode": "ERROR"}])
     spark.range(1).write.parquet(f"{scratch}/out/bad.parquet")
