@@ -7,16 +7,16 @@ own (optimal densification).  Bands of bins make buckets.
 
 In a bucket the member with the least id is the centre and all others are
 compared with it, so a bucket gives no more pairs than members.  Every
-candidate is confirmed on the full sets.  Buckets with one centre form a
-family.  Where a family is still in several parts afterwards, its members are seen as
-changes to the centre.  A member that the centre is not similar to can only be
-similar to one that shares an added run of words with it, or whose numbers of
-added and missing runs are small enough.  Such pairs are compared as well, so no
-link is lost to the shape of the first ones.
+candidate is confirmed on the full sets.
 
-Pairs whose signatures are more than five and a half standard deviations below
-what the wanted similarity gives are not confirmed, which loses a link with a
-chance below one in ten million.
+Members that met around connected centres form a group.  Where a group is still
+in several parts, its members are seen as changes to a reference, the runs that
+most members of a small sample hold.  Two sets differ by at most the sum of
+their changes, so everything close to the reference is linked with the member
+closest to it.  Any other link needs a least number of shared changes, and then
+the first changes of both, in one fixed order, have one in common.  Members are
+paired on those alone.  This holds for every reference; a good one only saves
+pairs, as independent copies then share hardly any change.
 
 Documents without words have no set and link with nothing.
 """
@@ -25,7 +25,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.llm.batches import HASHED_BYTES, by_text_bytes, text_of
@@ -35,7 +35,8 @@ from sluice.llm.storage import stored
 
 BANDS, ROWS = 40, 7
 BINS = BANDS * ROWS
-WORDS = -(-BINS // 64)
+REFERENCE_MEMBERS = 15  # whose common runs are a group's reference
+REFERENCE_ROWS = 256  # members compared with one copy of it, so that a large group has many tasks
 _PROBES = np.argsort(np.random.default_rng(5).random((BINS, BINS)), axis=1)  # where each bin looks when it is empty
 
 
@@ -81,17 +82,9 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
     return keys
 
 
-def two_bits(signature: np.ndarray) -> np.ndarray:
-    """The two lowest bits of every bin: WORDS numbers with the lowest bits,
-    then WORDS with the next ones."""
-    bits = np.zeros((len(signature), 2, WORDS * 64), np.uint8)
-    bits[:, 0, :BINS], bits[:, 1, :BINS] = signature & np.uint64(1), signature >> np.uint64(1) & np.uint64(1)
-    return np.packbits(bits, axis=2, bitorder="little").reshape(len(signature), -1).view(np.int64)
-
-
 def _sketches(texts: DataFrame, size: int) -> DataFrame:
-    """(id, n, set_a, set_b, buckets, bits): the set's size, two hashes that
-    name it, its bucket keys and two bits of every bin."""
+    """(id, n, set_a, set_b, buckets): the set's size, two hashes that name it
+    and its bucket keys."""
     kind = texts.schema["id"].dataType.simpleString()
 
     def sketch(batches):
@@ -102,10 +95,11 @@ def _sketches(texts: DataFrame, size: int) -> DataFrame:
             sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(hashes ^ np.uint64(s)))]) for s in (11, 29)]
             names = [pa.array((x[border[1:]] - x[border[:-1]]).astype(np.int64)) for x in sums]
             signature = signatures(hashes, np.append(border[some], border[-1])) if len(some) else np.zeros((0, BINS), np.uint64)
-            listed = [pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum((n > 0) * x.shape[1])]).astype(np.int32)), pa.array(x.ravel().view(np.int64))) for x in (band_keys(signature), two_bits(signature))]
-            yield pa.RecordBatch.from_arrays([b.column("id"), pa.array(n), *names, *listed], ["id", "n", "set_a", "set_b", "buckets", "bits"])
+            ends = np.concatenate([[0], np.cumsum((n > 0) * BANDS)]).astype(np.int32)
+            buckets = pa.ListArray.from_arrays(pa.array(ends), pa.array(band_keys(signature).ravel().view(np.int64)))
+            yield pa.RecordBatch.from_arrays([b.column("id"), pa.array(n), *names, buckets], ["id", "n", "set_a", "set_b", "buckets"])
 
-    return texts.mapInArrow(sketch, f"id {kind}, n bigint, set_a bigint, set_b bigint, buckets array<bigint>, bits array<bigint>")
+    return texts.mapInArrow(sketch, f"id {kind}, n bigint, set_a bigint, set_b bigint, buckets array<bigint>")
 
 
 def _sets(texts: DataFrame, size: int) -> DataFrame:
@@ -144,36 +138,74 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(compare, f"a {kind}, b {kind}")
 
 
-def _may_reach(percent: int):
-    """Whether two members can have the similarity, judged by their sizes and
-    by the share of bins with equal bits, less five and a half times what
-    chance allows for bins that hold a hash of their own."""
-    x, y = (lambda c: F.col(f"x.{c}")), (lambda c: F.col(f"y.{c}"))
-    differ = lambda k: F.get(x("bits"), F.lit(k)).bitwiseXOR(F.get(y("bits"), F.lit(k)))
-    equal = BINS - sum(F.bit_count(differ(k).bitwiseOR(differ(k + WORDS))) for k in range(WORDS))
-    p = percent / 100 + (1 - percent / 100) / 4
-    own = BINS * (1 - F.exp(-F.least(x("n"), y("n")) / BINS))
-    return (100 * F.least(x("n"), y("n")) >= percent * F.greatest(x("n"), y("n"))) & (equal / BINS >= p - 5.5 * F.sqrt(p * (1 - p) / own))
+def _references(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """(group, runs, held, seen): the runs that several of a few members hold,
+    how many hold each, and how many members were seen."""
+
+    def common(rows: pa.Table) -> pa.Table:
+        runs, held = np.unique(np.concatenate([np.frombuffer(s.as_buffer(), np.uint64) for s in rows.column("shingles")]), return_counts=True)
+        shared = held > min(1, rows.num_rows - 1)
+        return pa.table({"group": rows.column("group").slice(0, 1), "runs": pa.array([runs[shared].tobytes()], pa.binary()), "held": pa.array([held[shared].astype(np.uint8).tobytes()], pa.binary()), "seen": pa.array([rows.num_rows], pa.int32())})
+
+    some = Window.partitionBy("group").orderBy(F.xxhash64("id"), "id")
+    few = members.select("group", "id", F.row_number().over(some).alias("nth")).where(F.col("nth") <= REFERENCE_MEMBERS)
+    kind = members.schema["group"].dataType.simpleString()
+    return few.join(sets, "id").select("group", "shingles").groupBy("group").applyInArrow(common, f"group {kind}, runs binary, held binary, seen int")
 
 
 def _changes(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Members (family, id, ...) with the shingles that their family's centre
-    lacks (added), and how many of the centre's they lack (missing)."""
+    """Members (group, members, id, ...) with their changes to the group's
+    reference, added and missing runs, the rarest first as far as the few
+    members seen can tell."""
 
     def compare(batches):
         for batch in batches:
-            added, missing = [], []
-            for own, centre in zip(batch.column("own"), batch.column("centre")):
-                own, centre = np.frombuffer(own.as_buffer(), np.uint64), np.frombuffer(centre.as_buffer(), np.uint64)
-                new = np.setdiff1d(own, centre, assume_unique=True)
-                added.append(new.view(np.int64))
-                missing.append(len(centre) - (len(own) - len(new)))
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), pa.array(added, pa.list_(pa.int64())), pa.array(missing, pa.int64())], [*names, "added", "missing"])
-
-    names = members.columns
-    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in members.schema)
-    both = members.join(sets.withColumnRenamed("shingles", "own"), "id").join(sets.select(F.col("id").alias("family"), F.col("shingles").alias("centre")), "family")
-    return both.mapInArrow(compare, f"{fields}, added array<bigint>, missing bigint")
+            changes = []
+            for own, runs, held, few in zip(*(batch.column(c) for c in ("shingles", "runs", "held", "seen"))):
+                own, runs, held = np.frombuffer(own.as_buffer(), np.uint64), np.frombuffer(runs.as_buffer(), np.uint64), np.frombuffer(held.as_buffer(), np.uint8)
+                common = 2 * held.astype(np.int64) > few.as_py()
+                has = np.isin(runs, own, assume_unique=True)
+                new, added, missing = np.setdiff1d(own, runs, assume_unique=True), has & ~common, common & ~has
+                often = np.concatenate([np.zeros(len(new), np.int64), held[added], 1 + few.as_py() - held[missing].astype(np.int64)])
+                changed = np.concatenate([new, runs[added], ~runs[missing]])
+                changes.append(changed[np.lexsort((changed, often))].view(np.int64))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), pa.array(changes, pa.list_(pa.int64()))], [*names, "changes"])
+
+    copies = F.ceil(F.col("members") / REFERENCE_ROWS).cast("int")
+    references = _references(members, sets).join(members.select("group", "members").distinct(), "group")
+    references = references.select("group", "runs", "held", "seen", F.explode(F.sequence(F.lit(0), copies - 1)).alias("copy"))
+    names = ["group", "id", "n", "component"]
+    both = members.withColumn("copy", F.pmod(F.xxhash64("id"), copies).cast("int")).join(sets, "id").join(references, ["group", "copy"])
+    fields = ", ".join(f"{c} {members.schema[c].dataType.simpleString()}" for c in names)
+    return both.select(*names, "shingles", "runs", "held", "seen").mapInArrow(compare, f"{fields}, changes array<bigint>")
+
+
+def _further_pairs(members: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Links (a, b) through the references, and the pairs of members of
+    different components that may be links besides.
+
+    Sets x and y are linked if they differ by no more than r * (|x| + |y|) runs,
+    with r = (100 - percent) / (100 + percent).  A member's excess is the number
+    of its changes less r times its size, here times 100 + percent.  Two members
+    whose excesses add up to 0 or less are linked; two others need half that sum
+    in shared changes."""
+    more, less = 100 + percent, 100 - percent
+    seen = stored(_changes(members, sets).withColumn("size", F.size("changes")).withColumn("excess", more * F.col("size") - less * F.col("n")), "changes")
+    closest = seen.groupBy("group").agg(F.min(F.struct("excess", "id")).alias("closest"), F.max("excess").alias("most"))
+    seen = seen.join(closest, "group").withColumn("least", F.col("closest.excess")).withColumn("inside", F.col("excess") + F.col("least") <= 0)
+    links = seen.where("inside and id <> closest.id").select(F.least("id", "closest.id").alias("a"), F.greatest("id", "closest.id").alias("b")).distinct()
+
+    # every further pair has a member outside; first changes for partners there, and for any partner
+    first = lambda partner: F.greatest(F.lit(0), F.col("size") + 1 - F.greatest(F.lit(1), F.ceil((F.col("excess") + partner) / (2 * more)))).cast("int")
+    open_groups = seen.where(F.col("most") + F.col("least") > 0)
+    told = ["group", "id", "component", "n", "size"]
+    y = open_groups.select(*told, "inside", F.explode(F.slice("changes", F.lit(1), first(1 - F.col("least")))).alias("run")).alias("y")
+    x = open_groups.where("not inside").select(*told, first(1 - F.col("least")).alias("early"), F.posexplode(F.slice("changes", F.lit(1), first(F.col("least")))).alias("at", "run"))
+    x = x.withColumn("early", F.col("at") < F.col("early")).drop("at").alias("x")
+    apart = (F.col("x.component") != F.col("y.component")) & (F.col("y.inside") | (F.col("x.early") & (F.col("x.id") < F.col("y.id"))))
+    sizes = (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")) & (more * F.abs(F.col("x.size") - F.col("y.size")) <= less * (F.col("x.n") + F.col("y.n")))
+    pairs = x.join(y, (F.col("x.group") == F.col("y.group")) & (F.col("x.run") == F.col("y.run")) & apart & sizes)
+    return links, pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -185,40 +217,27 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
     nothing and are kept."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     sketches = stored(_sketches(texts, size), "sketches")
-    classes = sketches.where("n > 0 and id is not null").groupBy("set_a", "set_b").agg(F.min("id").alias("class"), F.first("n").alias("n"), F.first("buckets").alias("buckets"), F.first("bits").alias("bits"))
+    classes = sketches.where("n > 0 and id is not null").groupBy("set_a", "set_b").agg(F.min("id").alias("class"), F.first("n").alias("n"), F.first("buckets").alias("buckets"))
     classes = stored(classes, "shingle-classes")
     spread = classes.select(F.col("class").alias("id"), F.explode("buckets").alias("bucket"))
     shared = spread.groupBy("bucket").agg(F.min("id").alias("family"), F.count(F.lit(1)).alias("held")).where("held > 1").drop("held")
     families = spread.join(shared, "bucket").select("family", "id").distinct()
-    families = stored(families.join(classes.select(F.col("class").alias("id"), "n", "bits"), "id"), "families")
+    families = stored(families.join(classes.select(F.col("class").alias("id"), "n"), "id"), "families")
     sets = stored(_sets(texts.join(families.select("id").distinct(), "id", "left_semi"), size), "shingle-sets")
 
     centres = families.where("id = family").select("family", F.col("n").alias("size"))
     near = families.join(centres, "family").where((F.col("id") != F.col("family")) & (100 * F.least("n", "size") >= percent * F.greatest("n", "size")))
     links = stored(_confirmed(near.select(F.col("family").alias("a"), F.col("id").alias("b")), sets, percent), "links")
 
-    # families in several parts: every pair between parts has a member outside the largest one
-    left = families.join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    parts = left.groupBy("family", "component").agg(F.count(F.lit(1)).alias("held"))
-    split = parts.groupBy("family").agg(F.count(F.lit(1)).alias("parts"), F.max(F.struct("held", "component"))["component"].alias("largest")).where("parts > 1")
-    left = left.join(split.select("family", "largest"), "family").where("id <> family")
-    inside = left.groupBy("id").agg(F.collect_set("family").alias("families"))
-    left = stored(_changes(left.join(inside, "id"), sets).withColumn("more", F.size("added")), "changes")
-    x, y = left.where("component <> largest"), left
-    # every pair between parts has a member outside the largest one
-    once = (F.col("x.component") != F.col("y.component")) & ((F.col("y.component") == F.col("y.largest")) | (F.col("x.id") < F.col("y.id")))
-    # members that share several families are compared in the least one
-    same = (F.col("x.family") == F.col("y.family")) & (F.col("x.family") == F.array_min(F.array_intersect("x.families", "y.families")))
-    # the least that two sets of changes can differ by
-    near = (100 + percent) * (F.abs(F.col("x.more") - F.col("y.more")) + F.abs(F.col("x.missing") - F.col("y.missing"))) <= (100 - percent) * (F.col("x.n") + F.col("y.n"))
-    by_run = [t.select("*", F.explode("added").alias("run")).drop("added").alias(c) for t, c in ((x, "x"), (y, "y"))]
-    shared_run = by_run[0].join(by_run[1], same & (F.col("x.run") == F.col("y.run")) & once & near & _may_reach(percent))
-    apart = F.col("x.more") + F.col("y.more") + F.abs(F.col("x.missing") - F.col("y.missing"))
-    few = (100 + percent) * apart <= (100 - percent) * (F.col("x.n") + F.col("y.n"))
-    few_changes = x.alias("x").join(y.alias("y"), same & few & once & _may_reach(percent))
-    pair = [F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")]
-    more = stored(shared_run.select(pair).union(few_changes.select(pair)).distinct(), "pairs")
-    joined = components(links.unionByName(_confirmed(more, sets, percent)))
+    # families with connected centres are one group; those in several parts may hold further links
+    found = stored(components(links), "linked")
+    groups = found.select(F.col("id").alias("family"), F.col("component").alias("group"))
+    members = families.join(found, "id", "left").join(groups, "family", "left")
+    members = members.select(F.coalesce("group", "family").alias("group"), "id", "n", F.coalesce("component", "id").alias("component")).distinct()
+    parts = members.groupBy("group").agg(F.count(F.lit(1)).alias("members"), F.min("component").alias("low"), F.max("component").alias("high"))
+    members = stored(members.join(parts.where("low <> high").select("group", "members"), "group"), "groups")
+    close, pairs = _further_pairs(members, sets, percent)
+    joined = components(links.unionByName(close).unionByName(_confirmed(stored(pairs, "pairs"), sets, percent)))
 
     named = classes.select("set_a", "set_b", "class").join(joined.withColumnRenamed("id", "class"), "class", "left")
     named = named.select("set_a", "set_b", F.coalesce("component", "class").alias("component_id"))
