@@ -9,6 +9,9 @@ pair below them can score more than
     <q, p> + rq * |p| + rp * |q| + rq * rp
 
 so the pair is skipped when that is below the worst kth score of the queries.
+
+Scores are exact: where a product could pass 2**53, it is computed in 64-bit
+integers, which hold it up to 2**63.
 """
 
 from __future__ import annotations
@@ -17,8 +20,10 @@ from typing import NamedTuple
 
 import numpy as np
 
-LEAF = 64
+LEAF = 512
 FAN = 32
+BLOCK = 1 << 20  # scores computed at once
+NONE = np.iinfo(np.int64).min  # the score of a place that no point has taken
 
 
 class Tree(NamedTuple):
@@ -62,10 +67,14 @@ def search(queries: Tree, data: Tree, k: int, floor: np.ndarray) -> tuple[np.nda
     """The k largest scores of every query point, ties to the smaller id, and
     the places of their points; -1 where there are fewer.  floor is a score
     that each query's kth best is known to reach."""
-    score = np.full((len(queries.points), k), -np.inf)
+    score = np.full((len(queries.points), k), NONE)
     found = np.full((len(queries.points), k), -1)
     centres, norms = data.points[data.nodes[:, 0]], np.linalg.norm(data.points[data.nodes[:, 0]], axis=1)
     inner = data.nodes[:, 4] > data.nodes[:, 3]
+    asked, held = queries.points, data.points
+    if np.linalg.norm(asked, axis=1).max() * np.linalg.norm(held, axis=1).max() >= 2**53:
+        asked, held = asked.astype(np.int64), held.astype(np.int64)
+    floor = floor - 1e-6 * (1 + np.abs(floor))
 
     def near(q: int, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Nodes that may hold a better point for a query below q, best first."""
@@ -95,17 +104,24 @@ def search(queries: Tree, data: Tree, k: int, floor: np.ndarray) -> tuple[np.nda
         while inner[nodes].any():
             nodes, _ = near(q, opened(nodes))
         while len(nodes):
-            some = nodes[:8]
-            at = np.concatenate([np.arange(*data.nodes[n, 1:3]) for n in some])
-            at = at[np.argsort(data.ids[at], kind="stable")]
-            reached = queries.points[a:b] @ data.points[at].T
-            reached[queries.rows[a:b, None] == data.rows[at][None, :]] = -np.inf
-            worth = (reached >= score[a:b, -1:]).any(axis=0)
-            both = np.concatenate([score[a:b], reached[:, worth]], axis=1)
-            places = np.concatenate([found[a:b], np.broadcast_to(at[worth], (b - a, int(worth.sum())))], axis=1)
-            ids = np.where(places < 0, np.iinfo(np.int64).max, data.ids[places])
-            best = np.lexsort((ids, -both), axis=1)[:, :k]
-            score[a:b] = np.take_along_axis(both, best, 1)
-            found[a:b] = np.where(np.isneginf(score[a:b]), -1, np.take_along_axis(places, best, 1))
-            nodes, _ = near(q, nodes[8:])
+            ends = np.cumsum(data.nodes[nodes, 2] - data.nodes[nodes, 1])
+            some = max(1, int(np.searchsorted(ends, BLOCK // (b - a), "right")))
+            at = np.concatenate([np.arange(*data.nodes[n, 1:3]) for n in nodes[:some]])
+            reached = asked[a:b] @ held[at].T
+            query, place = np.nonzero(reached >= np.maximum(score[a:b, -1], floor[a:b])[:, None])
+            # a tie with the kth best counts only with a smaller id
+            last = np.where(found[a:b, -1] < 0, np.iinfo(np.int64).max, data.ids[found[a:b, -1]])
+            better = (reached[query, place] > score[a + query, -1]) | (data.ids[at[place]] <= last[query])
+            better &= queries.rows[a + query] != data.rows[at[place]]
+            query, place = query[better], place[better]
+            # what was found before and now, best first within each query
+            old, nth = np.nonzero(found[a:b] >= 0)
+            of = np.concatenate([old, query])
+            reached = np.concatenate([score[a + old, nth], reached[query, place].astype(np.int64)])
+            places = np.concatenate([found[a + old, nth], at[place]])
+            order = np.lexsort((data.rows[places], data.ids[places], -reached, of))
+            nth = np.arange(len(of)) - np.searchsorted(of[order], of[order])
+            order, nth = order[nth < k], nth[nth < k]
+            score[a + of[order], nth], found[a + of[order], nth] = reached[order], places[order]
+            nodes, _ = near(q, nodes[some:])
     return score, found

@@ -8,7 +8,7 @@ the other pairs are searched together, each pair in one task, and the results
 of a query are merged.
 
 Vectors that are null, empty, or hold null or non-finite components take no
-part.  Shorter vectors count as if they ended in zeros.  Repeated rows are rows
+part, nor do rows without an id.  Shorter vectors count as if they ended in zeros.  Repeated rows are rows
 of their own: a copy of a query is one of its candidates.
 """
 
@@ -44,7 +44,7 @@ def _clean(vectors: DataFrame, is_query: Column, scale: float, id_col: str, vect
             taken = pa.array(good)
             yield pa.RecordBatch.from_arrays([*(b.column(c).take(taken) for c in ("row", "id", "is_query")), pa.array(points, pa.binary())], ["row", "id", "is_query", "point"])
 
-    rows = vectors.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("id"), F.coalesce(is_query, F.lit(False)).alias("is_query"), F.col(vector_col).cast("array<double>").alias("v"))
+    rows = vectors.where(F.col(id_col).isNotNull()).select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("id"), F.coalesce(is_query, F.lit(False)).alias("is_query"), F.col(vector_col).cast("array<double>").alias("v"))
     return rows.mapInArrow(clean, "row bigint, id bigint, is_query boolean, point binary")
 
 
@@ -123,7 +123,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, scale: float = 256
                 score, place = search(q, d, k, b.column("q_floors")[i].values.to_numpy())
                 query, nth = np.nonzero(place >= 0)
                 at = place[query, nth]
-                yield pa.RecordBatch.from_arrays([pa.array(q.rows[query]), pa.array(q.ids[query]), pa.array(d.rows[at]), pa.array(d.ids[at]), pa.array(score[query, nth].astype(np.int64))], ["query", "query_id", "row", "found", "score"])
+                yield pa.RecordBatch.from_arrays([pa.array(q.rows[query]), pa.array(q.ids[query]), pa.array(d.rows[at]), pa.array(d.ids[at]), pa.array(score[query, nth])], ["query", "query_id", "row", "found", "score"])
 
     hits = work.mapInArrow(seek, "query bigint, query_id bigint, row bigint, found bigint, score bigint")
     best = Window.partitionBy("query").orderBy(F.desc("score"), "found", "row")
