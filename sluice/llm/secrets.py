@@ -29,7 +29,7 @@ from sluice.llm.storage import stored
 KINDS = ["assign", "access", "hex", "learned"]
 ASSIGN = re.compile(rb"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I)
 ACCESS = re.compile(rb"AKIA[A-Z0-9]+")
-_STARTS = re.compile(rb"passw|secret|token|api")
+_STARTS = re.compile(rb"p(?=assw)|s(?=ecret)|t(?=oken)|a(?=pi)")  # one letter each, as in "secretoken" two begin
 ASSIGN_LENGTH, ACCESS_LENGTH, HEX_LENGTH, CANDIDATE_LENGTH = 12, 18, 16, 12
 
 SAMPLE = 6_000  # findings, and as many other runs, to train on
