@@ -24,13 +24,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.llm.batches import by_text_bytes, text_of
-from sluice.llm.storage import numbered, with_local_ranks
+from sluice.llm.storage import local_ranks, numbered, stored
 from sluice.llm.tokens import encoder
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, id_col: str = "doc_id", text_col: str = "text", keep_ids: bool = False) -> DataFrame:
     """One row per piece: id, piece, start, length, ids_crc32 (of the ids as
-    little-endian 32-bit numbers) and, if asked for, the ids."""
+    little-endian 32-bit numbers), if asked for the ids, and the columns of
+    ``local_ranks`` by length.  One Python worker does it all, as a second one
+    would need its own memory."""
     kind = docs.schema[id_col].dataType.simpleString()
 
     def cut(batches):
@@ -56,7 +58,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, id
     names = ["id", "piece", "start", "length", "ids_crc32"] + ["ids"] * keep_ids
     schema = f"id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint" + ", ids binary" * keep_ids
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    return texts.mapInArrow(cut, schema)
+    return texts.mapInArrow(lambda batches: local_ranks(cut(batches), "length"), schema + ", _part int, _rank bigint")
 
 
 def fullest(counts: np.ndarray, room: int) -> dict[int, int]:
@@ -107,11 +109,11 @@ def plan_bins(counts: np.ndarray, capacity: int) -> list[tuple[int, int, int, in
     return rows
 
 
-def pack(pieces: DataFrame, capacity: int) -> DataFrame:
-    """Add sequence_id and offset to rows with a ``length`` of 1 to capacity.
+def pack(ranked: DataFrame, capacity: int) -> DataFrame:
+    """Add sequence_id and offset to stored rows with a ``length`` of 1 to
+    capacity and the columns of ``local_ranks``, which are dropped.
     Every row is placed once; the rows of a sequence fill it from offset 0
     without gaps."""
-    ranked = with_local_ranks(pieces, "length", "packing")
     supply = np.zeros(capacity + 1, np.int64)
     for length, n in ranked.groupBy("length").count().collect():  # one row per length, capacity at most
         supply[length] = n
@@ -119,7 +121,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     # lengths and numbers as one ascending key, so that one search finds a row's part of the plan
     span = int(supply.max()) + 1
     keys = plan[:, 0] * span + plan[:, 1]
-    names = pieces.columns
+    fields = [f for f in ranked.schema if f.name not in ("_part", "_rank")]
+    names = [f.name for f in fields]
 
     def place(batches):
         for b in batches:
@@ -130,11 +133,12 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*(b.column(c) for c in names), pa.array(bins), pa.array(offset)], [*names, "sequence_id", "offset"])
 
     rows = numbered(ranked, "length", "_number")
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return rows.mapInArrow(place, f"{fields}, sequence_id bigint, offset bigint")
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+    return rows.mapInArrow(place, f"{schema}, sequence_id bigint, offset bigint")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2, id_col: str = "doc_id", text_col: str = "text", keep_ids: bool = False) -> DataFrame:
     """Tokenize, cut and pack every document; see ``token_pieces`` and ``pack``."""
-    packed = pack(token_pieces(docs, tokenizer, capacity, end_id, id_col, text_col, keep_ids), capacity)
+    pieces = stored(token_pieces(docs, tokenizer, capacity, end_id, id_col, text_col, keep_ids), "packing")
+    packed = pack(pieces, capacity)
     return packed.withColumnRenamed("id", id_col)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
@@ -32,22 +34,23 @@ def ranks_within(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return ranks, distinct, counts
 
 
-def with_local_ranks(df: DataFrame, key: str, label: str) -> DataFrame:
-    """Store df with _part, the task that wrote a row, and _rank, the row's
-    number from 0 among that task's rows of the same integer key."""
-
-    def rank(batches):
-        part, seen = TaskContext.get().partitionId(), {}
-        for b in batches:
-            keys = b.column(key).to_numpy(zero_copy_only=False)
-            ranks, distinct, counts = ranks_within(keys)
-            before = np.array([seen.get(k, 0) for k in distinct.tolist()], np.int64)
-            seen.update(zip(distinct.tolist(), (before + counts).tolist()))
-            ranks += before[np.searchsorted(distinct, keys)]
-            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(np.full(len(keys), part, np.int32)), pa.array(ranks)], [*b.schema.names, "_part", "_rank"])
+def local_ranks(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Add _part, the running task, and _rank, the row's number from 0 among
+    that task's rows of the same integer key."""
+    part, seen = TaskContext.get().partitionId(), {}
+    for b in batches:
+        keys = b.column(key).to_numpy(zero_copy_only=False)
+        ranks, distinct, counts = ranks_within(keys)
+        before = np.array([seen.get(k, 0) for k in distinct.tolist()], np.int64)
+        seen.update(zip(distinct.tolist(), (before + counts).tolist()))
+        ranks += before[np.searchsorted(distinct, keys)]
+        yield pa.RecordBatch.from_arrays([*b.columns, pa.array(np.full(len(keys), part, np.int32)), pa.array(ranks)], [*b.schema.names, "_part", "_rank"])
 
+
+def with_local_ranks(df: DataFrame, key: str, label: str) -> DataFrame:
+    """Store df with the columns of ``local_ranks``."""
     schema = StructType([*df.schema.fields, StructField("_part", IntegerType()), StructField("_rank", LongType())])
-    return stored(df.mapInArrow(rank, schema), label)
+    return stored(df.mapInArrow(lambda batches: local_ranks(batches, key), schema), label)
 
 
 def numbered(ranked: DataFrame, key: str, out: str) -> DataFrame:
