@@ -11,13 +11,14 @@ a time.  A run
 A run that stops earlier changes nothing, and the next one loads its batches
 again, so a restart neither loses nor repeats a batch.
 
-Rows lie in one folder per batch under ``accepted`` and ``quarantine``.  With a
-``key``, such as the path of the landed file, a batch is one delivery of that
-key, and only the newest delivery counts: its rows, if any, replace what earlier
-ones left in both outputs.  Deliveries may come in any order, or twice.
-
-Each of the batches in one run goes through the Spark driver as one small row;
-records never do.
+Each run adds one folder to ``accepted``, ``quarantine`` and ``loaded``, however
+many batches it loads.  With a ``key``, such as the path of the landed file, a
+batch is one delivery of that key, and only the newest delivery counts: its
+rows, if any, replace what earlier ones left in both outputs.  The folders that
+hold such rows are written again without them.  Deliveries may come in any
+order, or twice.
+
+Only the ids of a run's batches go through the Spark driver; records never do.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ from sluice.workspace import now_utc
 
 OUTPUTS = {"ok": "accepted", "ko": "quarantine"}
 LOADED = "loaded"
+RUN = "load_run"  # names the folders, and with them a column of what is read from them
 
 
 class IncrementalLoad:
@@ -54,26 +56,31 @@ class IncrementalLoad:
         validations: Sequence[Mapping[str, Any]],
         out_dir: str,
         catalog: Catalog | None = None,
-        group_size: int = 1000,
+        group_size: int = 100_000,
         key: str | None = None,
         newest: Sequence[str] = ("landed_at", "batch_id"),
     ):
-        if taken_names(records, ["outcome", "errors", DEFAULT_DT, "part"]):
-            raise ValueError(f"records must not have columns named outcome, errors, {DEFAULT_DT} or part")
+        if taken_names(records, ["outcome", "errors", DEFAULT_DT, RUN]):
+            raise ValueError(f"records must not have columns named outcome, errors, {DEFAULT_DT} or {RUN}")
         self.spark = spark
         self.records = records
-        self.key = key
+        self.key = key or "batch_id"
+        self.keyed = key is not None
         self.newest = list(newest) if key else ["landed_at", "batch_id"]
-        kept = dict.fromkeys(["batch_id", "landed_at", *([key] if key else []), *self.newest])
-        part = F.substring(F.sha2(F.col(key or "batch_id").cast("string"), 256), 1, 32)
-        self.batches = batches.select(*kept, part.alias("part"))
+        self.batches = batches.select(*dict.fromkeys(["batch_id", "landed_at", self.key, *self.newest]))
         self.validations = validations
         self.out_dir = out_dir.rstrip("/")
         self.catalog = catalog or Catalog()
         self.group_size = group_size
 
     # -- state ------------------------------------------------------------
-    def _stored(self, name: str, schema: StructType) -> DataFrame:
+    def _stored(self, name: str) -> DataFrame:
+        """What ``accepted``, ``quarantine`` or ``loaded`` holds."""
+        if name == LOADED:
+            schema = StructType([*self.batches.schema.fields])
+        else:
+            schema = StructType([*self.records.schema.fields]).add(DEFAULT_DT, "timestamp").add("errors", ArrayType(StringType()))
+        schema = schema.add(RUN, "string")
         path = f"{self.out_dir}/{name}"
         if not fs.exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
@@ -81,16 +88,16 @@ class IncrementalLoad:
 
     def loaded(self) -> DataFrame:
         """The batches whose rows the outputs hold."""
-        return self._stored(LOADED, self.batches.schema)
+        return self._stored(LOADED).drop(RUN)
 
     def pending(self) -> DataFrame:
         """Batches to load, in arrival order."""
         order = lambda side: F.struct(*(F.col(f"{side}.{c}") for c in self.newest))
-        if self.key:
-            rows = self.batches.groupBy("part").agg(F.max_by(F.struct(*self.batches.columns), F.struct(*self.newest)).alias("b")).select("b.*")
+        if self.keyed:
+            rows = self.batches.groupBy(self.key).agg(F.max_by(F.struct(*self.batches.columns), F.struct(*self.newest)).alias("b")).select("b.*")
         else:
-            rows = self.batches.join(self.records.select("batch_id").distinct(), "batch_id", "left_semi")
-        same = (F.col("b.part") == F.col("l.part")) & (order("l") >= order("b"))
+            rows = self.batches.join(self.records.select("batch_id").distinct(), "batch_id", "left_semi").select(*self.batches.columns)
+        same = F.col(f"b.{self.key}").eqNullSafe(F.col(f"l.{self.key}")) & (order("l") >= order("b"))
         return rows.alias("b").join(self.loaded().alias("l"), same, "left_anti").orderBy("landed_at", "batch_id")
 
     # -- work ---------------------------------------------------------------
@@ -98,30 +105,43 @@ class IncrementalLoad:
         """Load the next batches; returns their ids, none when all is done.
         ``audit`` is called when their rows are written and before any output
         changes; an error that it raises stops the run."""
-        group = self.pending().limit(self.group_size).collect()
-        ids = [r["batch_id"] for r in group]
-        if not ids:
-            return ids
         publication = Publication(self.spark)
         try:
             folder = publication.folder(self.out_dir)
-            taken = self.spark.createDataFrame(group, self.batches.schema)
-            taken.repartition(1).write.partitionBy("part").parquet(f"{folder}/{LOADED}")
+            self.pending().limit(self.group_size).write.parquet(f"{folder}/{LOADED}")
+            taken = self.spark.read.schema(self.batches.schema).parquet(f"{folder}/{LOADED}")
+            ids = [r["batch_id"] for r in taken.orderBy("landed_at", "batch_id").select("batch_id").collect()]
+            if not ids:
+                return ids
             run_ts = now_utc()
-            rows = self.records.where(F.col("batch_id").between(min(ids), max(ids))).join(taken.select("batch_id", "part"), "batch_id").select(*self.records.columns, "part")
+            near = self.records.where(F.col("batch_id").between(min(ids), max(ids)))
+            rows = near.join(F.broadcast(taken.select("batch_id")), "batch_id", "left_semi").select(*self.records.columns)
             judged = plan(rows, self.validations, self.catalog, run_ts).outcomes().drop("failed_step").withColumn(DEFAULT_DT, F.lit(run_ts))
-            judged.hint("rebalance", "outcome", "part").write.partitionBy("outcome", "part").parquet(f"{folder}/rows")
+            judged.write.partitionBy("outcome").parquet(f"{folder}/rows")
+            self._replace_earlier(taken, folder, publication)
             if audit is not None:
                 audit(ids)
-            for part in (r["part"] for r in group):
-                for outcome, name in OUTPUTS.items():
-                    publication.replace(f"{folder}/rows/outcome={outcome}/part={part}", f"{self.out_dir}/{name}/part={part}")
-                publication.replace(f"{folder}/{LOADED}/part={part}", f"{self.out_dir}/{LOADED}/part={part}")
+            own = f"{RUN}={publication.name.strip('_')}"
+            for outcome, name in OUTPUTS.items():
+                publication.replace(f"{folder}/rows/outcome={outcome}", f"{self.out_dir}/{name}/{own}")
+            publication.replace(f"{folder}/{LOADED}", f"{self.out_dir}/{LOADED}/{own}")
             publication.publish()
         finally:
             publication.close()
         return ids
 
+    def _replace_earlier(self, taken: DataFrame, folder: str, publication: Publication) -> None:
+        """Let the folders of earlier runs be replaced by ones without the rows of
+        batches that the taken ones replace."""
+        same = F.col(f"l.{self.key}").eqNullSafe(F.col(f"t.{self.key}"))
+        gone = self._stored(LOADED).alias("l").join(taken.alias("t"), same, "left_semi").select(RUN, "batch_id")
+        runs = [r[RUN] for r in gone.select(RUN).distinct().collect()]
+        for name in [*OUTPUTS.values(), LOADED] if runs else []:
+            held = self._stored(name).where(F.col(RUN).isin(runs))
+            held.join(gone, [RUN, "batch_id"], "left_anti").select(*held.columns).write.partitionBy(RUN).parquet(f"{folder}/left/{name}")
+            for run in runs:
+                publication.replace(f"{folder}/left/{name}/{RUN}={run}", f"{self.out_dir}/{name}/{RUN}={run}")
+
     def run(self, max_groups: int | None = None) -> int:
         """Load until nothing is pending, or ``max_groups`` runs were made."""
         n = 0
@@ -133,9 +153,8 @@ class IncrementalLoad:
     def output(self, name: str) -> DataFrame:
         """The rows of ``accepted`` or ``quarantine``: the records' columns, the
         run time and the messages, with the columns of their batch."""
-        fields = StructType([*self.records.schema.fields]).add(DEFAULT_DT, "timestamp").add("errors", ArrayType(StringType())).add("part", "string")
-        batch = self.loaded().select("batch_id", *(c for c in self.batches.columns if c not in ("batch_id", "part") and c not in self.records.columns))
-        return self._stored(name, fields).join(batch, "batch_id").drop("part")
+        batch = self.loaded().select("batch_id", *(c for c in self.batches.columns if c != "batch_id" and c not in self.records.columns))
+        return self._stored(name).drop(RUN).join(batch, "batch_id")
 
     def outcomes(self, columns: Sequence[str] = ("batch_id", "record_id", "outcome", "errors")) -> DataFrame:
         """Columns of every loaded row; its outcome is ok or ko."""
