@@ -90,6 +90,18 @@ def test_the_last_delivery_of_a_file_counts_in_any_order(spark, scratch):
     assert states[0] == states[1] == states[2]
 
 
+def test_folders_grow_with_the_runs_not_with_the_batches(spark, scratch):
+    landed = [(b, f"f{b % 30}", b // 30) for b in range(40)]
+    batches = spark.createDataFrame([(b, f, n, T0) for b, f, n in landed], "batch_id bigint, file_path string, attempt int, landed_at timestamp")
+    records = spark.createDataFrame([(b, b, b if i else None, "HQ") for b in range(40) for i in range(2)], "record_id bigint, batch_id bigint, age bigint, office string")
+    for part in (batches.where("attempt = 0"), batches):
+        load = IncrementalLoad(spark, records, part, STANDARD, f"{scratch}/out", key="file_path", newest=["attempt", "landed_at", "batch_id"])
+        load.run()
+    assert _state(load).keys() == {(b, b, o, e) for b in range(10, 40) for o, e in (("ok", ()), ("ko", ("age: error validation notNull",)))}
+    for name in ("accepted", "quarantine", "loaded"):
+        assert len(os.listdir(f"{scratch}/out/{name}")) == 2
+
+
 def test_stream_restart_gives_the_batch_result(spark, scratch):
     rows = [(i, i % 3, None if i % 4 == 0 else i, "" if i % 5 == 0 else "HQ") for i in range(40)]
     schema = "record_id bigint, batch_id bigint, age bigint, office string"
