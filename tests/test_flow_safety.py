@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from sluice import add_fields
-from sluice.functions.catalog import Catalog
+from sluice.functions.catalog import RULE, Catalog, CatalogEntry
 from sluice.operators.validate import plan
 from sluice.plans.dataflow import run_all, run_flow
+from sluice.workspace import work_root
 
 
 def _flow(name, out, sources, sinks):
@@ -169,3 +170,33 @@ def test_an_existing_quarantine_is_refused_before_accepted_rows_are_written(spar
     flow = _flow("error", f"{scratch}/out", [source], [{"name": "ok", "input": "s0"}, {"name": "bad", "input": "v0_ko", "saveMode": "ERROR"}])
     spark.range(1).write.parquet(f"{scratch}/out/bad.parquet")
     assert run_flow(spark, flow).status == "ERROR" and os.listdir(f"{scratch}/out") == ["bad.parquet"]
+
+
+def test_rules_over_other_rows_are_evaluated_once(spark, scratch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def look(batches):
+        for b in batches:
+            seen.add(b.num_rows)
+            yield b
+
+    rows = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "x int, name string")
+    catalog = Catalog().extend([CatalogEntry("once", RULE, "count(1) OVER (PARTITION BY field1) = 1")])
+    for rule, passes in (("once", 2),):
+        seen.value = 0
+        flow = _flow("once", f"{scratch}/{passes}", [{"name": "s0"}], [{"name": "ok", "input": "s0"}, {"name": "bad", "input": "v0_ko"}])
+        flow["transformations"][0]["params"]["validations"] = [{"field": "x", "validations": [rule]}]
+        result = run_flow(spark, flow, catalog=catalog, sources={"s0": rows.mapInArrow(look, rows.schema)})
+        assert (result.status, result.accepted_rows, result.rejected_rows) == ("OK", 1, 2)
+        assert seen.value == passes * 3  # a group's count and the rows that it is joined to; never once more per output
+
+
+def test_other_targets_are_written_from_a_parquet_target(spark, scratch, source):
+    def no_copy(target):
+        assert not [d for d in os.listdir(work_root(spark).removeprefix("file:") + "/sluice") if d.startswith("staged-accepted-fan")]
+
+    os.makedirs(work_root(spark).removeprefix("file:") + "/sluice", exist_ok=True)
+    sinks = [{"name": "text", "input": "fan", "format": "JSON"}, {"name": "ok", "input": "fan"}, {"name": "bad", "input": "v0_ko"}]
+    result = run_flow(spark, _flow("fan", f"{scratch}/out", [source | {"name": "fan"}], sinks), audit=no_copy)
+    assert (result.status, result.accepted_rows) == ("OK", 1) and [t.sink for t in result.targets] == ["text", "ok", "bad"]
+    assert [r.name for t in result.targets[:2] for r in t.read(spark).collect()] == ["a", "a"]
