@@ -181,8 +181,8 @@ def test_rules_over_other_rows_are_evaluated_once(spark, scratch):
             yield b
 
     rows = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "x int, name string")
-    catalog = Catalog().extend([CatalogEntry("once", RULE, "count(1) OVER (PARTITION BY field1) = 1")])
-    for rule, passes in (("once", 2),):
+    catalog = Catalog().extend([CatalogEntry("once", RULE, "count(1) OVER (PARTITION BY field1) = 1"), CatalogEntry("known", RULE, "field1 IN (SELECT additional)")])
+    for rule, passes in (({"rule": "known", "additional": "id FROM VALUES (2) AS t(id)"}, 1), ("once", 2)):
         seen.value = 0
         flow = _flow("once", f"{scratch}/{passes}", [{"name": "s0"}], [{"name": "ok", "input": "s0"}, {"name": "bad", "input": "v0_ko"}])
         flow["transformations"][0]["params"]["validations"] = [{"field": "x", "validations": [rule]}]
