@@ -25,33 +25,33 @@ def all_or_nothing_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """One flow runs twice over the person records; its three targets are
     overwritten, appended to and overwritten.  In all variants but the first,
     the second run fails at one target, and all of them keep what the first run
-    left.  Per variant, target and run with rows there: the second run's status
-    and the rows."""
+    left, from which the next variant starts.  Per variant, target and run with
+    rows there: the second run's status and the rows."""
     root = new_workdir(spark, "all_or_nothing_output")
-    parts = []
-    for variant in FAILING_TARGETS:
+    sink = lambda name, source, fmt, mode, **options: {"name": name, "input": source, "format": fmt, "saveMode": mode, "paths": [root], "options": options}
+    flow = {
+        "name": "people",
+        "sources": [person_source(data_dir)],
+        "transformations": [
+            {"name": "rules", "type": "validate_fields", "params": {"input": "person_raw", "validations": STANDARD_RULES}},
+            {"name": "stamp", "type": "add_fields", "params": {"input": "rules_ok", "addFields": [{"name": "dt", "function": "current_timestamp"}]}},
+        ],
+        "sinks": [sink("json", "rules_ok", "JSON", "OVERWRITE", compression="gzip"), sink("parquet", "rules_ok", "PARQUET", "APPEND"), sink("quarantine", "rules_ko", "PARQUET", "OVERWRITE")],
+    }
+    first = require_ok(run_flow(spark, flow, run_ts=RUN_TIMES[0]))
+    held = []
+    for variant in reversed(FAILING_TARGETS):  # the run that succeeds comes last
 
         def refuse(target: Target) -> None:
             if target.sink == variant:
                 raise RuntimeError(f"'{variant}' is refused before it is published")
 
-        sink = lambda name, source, fmt, mode: {"name": name, "input": source, "format": fmt, "saveMode": mode, "paths": [f"{root}/{variant}"]}
-        flow = {
-            "name": variant,
-            "sources": [person_source(data_dir)],
-            "transformations": [
-                {"name": "rules", "type": "validate_fields", "params": {"input": "person_raw", "validations": STANDARD_RULES}},
-                {"name": "stamp", "type": "add_fields", "params": {"input": "rules_ok", "addFields": [{"name": "dt", "function": "current_timestamp"}]}},
-            ],
-            "sinks": [sink("json", "rules_ok", "JSON", "OVERWRITE"), sink("parquet", "rules_ok", "PARQUET", "APPEND"), sink("quarantine", "rules_ko", "PARQUET", "OVERWRITE")],
-        }
-        first = require_ok(run_flow(spark, flow, run_ts=RUN_TIMES[0]))
         second = run_flow(spark, flow, run_ts=RUN_TIMES[1], audit=refuse)
         for name in FAILING_TARGETS[1:]:
-            held = written_targets(first, name)[0].read(spark)
             run = F.when(F.col("dt") == F.lit(RUN_TIMES[0]), 1).otherwise(2)
-            parts.append(held.groupBy(run.alias("run")).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(variant).alias("variant"), F.lit(name).alias("target"), "run", F.lit(second.status).alias("status"), "rows"))
-    return reduce(DataFrame.unionByName, parts)
+            counts = written_targets(first, name)[0].read(spark).groupBy(run.alias("run")).count().collect()
+            held += [(variant, name, r["run"], second.status, r["count"]) for r in counts]
+    return spark.createDataFrame(held, "variant string, target string, run int, status string, rows bigint")
 
 
 ALL_OR_NOTHING_OUTPUT_SQL = f"""
