@@ -3,10 +3,13 @@
 import os
 from collections import Counter
 
+import pytest
+
 from sluice.jobs.common import PERSON_CSV_OPTIONS
 from sluice.sinks.write import write_target
 from sluice.sources.landing import lines_per_batch, read_lines
-from sluice.sources.read import read_source
+from sluice.sources.read import CorruptSourceError, read_source
+from sluice.workspace import work_root
 
 
 def test_csv_round_trip_keeps_nulls_blanks_and_separators(spark, scratch):
@@ -41,3 +44,19 @@ def test_landed_lines_are_classified(spark, scratch):
     batches = spark.createDataFrame([(7, "f7.json"), (8, "f8.json")], "batch_id bigint, file_path string")
     counts = {r["batch_id"]: tuple(r)[2:] for r in lines_per_batch(spark, scratch, "name string, age bigint, office string", batches).collect()}
     assert counts == {7: (6, 3, 3), 8: (0, 0, 0)}
+
+
+def test_the_check_for_malformed_records_stores_no_copy(spark, scratch):
+    # Landed lines made up for the test; the last one is cut off.
+    lines = ['{"name":"Ann","age":30}', '{"name":"Bo","age":null}', '{"name":"Cy","age":']
+    for name, n in (("unstored", 2), ("damaged", 3)):
+        with open(f"{scratch}/{name}.json", "w") as f:
+            f.write("\n".join(lines[:n]) + "\n")
+        source = read_source(spark, {"name": name, "path": f"{scratch}/{name}.json", "format": "json", "schema": "name string, age bigint"})
+        if n == 3:
+            with pytest.raises(CorruptSourceError, match="1 malformed"):
+                source.check()
+        else:
+            assert Counter(tuple(r) for r in source.check().collect()) == Counter([("Ann", 30), ("Bo", None)])
+        made = work_root(spark).removeprefix("file:") + "/sluice"
+        assert not os.path.isdir(made) or not [d for d in os.listdir(made) if d.startswith(f"staged-{name}")]
