@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from sluice.llm import decontamination, near_duplicates, packing, quality, secrets
 from sluice.llm.jobs import tokenizer_file
+from sluice.llm.membership import by_likelihood
 from sluice.llm.storage import stored
 from sluice.workspace import table
 
@@ -42,9 +43,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     found = near_duplicates.near_duplicates(keyed.select(key, "text"), id_col=key)
     groups = found.groupBy(key).agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("copies"))
     groups = stored(groups.where("not kept or copies > 1"), "duplicate-keys")
-    single = keyed.join(groups, key, "left_anti")
+    likely, others = by_likelihood(keyed, key, groups.select(key))
+    single = others.unionByName(likely.join(groups, key, "left_anti"))
     # rows that equal a kept one in id and text
-    repeated = keyed.join(groups.where("kept").select(key), key, "left_semi").dropDuplicates([key])
+    repeated = likely.join(groups.where("kept").select(key), key, "left_semi").dropDuplicates([key])
     return single.unionByName(repeated).drop(key)
 
 

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from sluice.llm.batches import HASHED_BYTES, by_text_bytes, text_of
 from sluice.llm.components import components
 from sluice.llm.hashing import SPACE, hashed_words, mixed, window_hashes
+from sluice.llm.membership import by_likelihood
 from sluice.llm.storage import stored
 
 BANDS, ROWS = 40, 7
@@ -223,7 +224,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
     shared = spread.groupBy("bucket").agg(F.min("id").alias("family"), F.count(F.lit(1)).alias("held")).where("held > 1").drop("held")
     families = spread.join(shared, "bucket").select("family", "id").distinct()
     families = stored(families.join(classes.select(F.col("class").alias("id"), "n"), "id"), "families")
-    sets = stored(_sets(texts.join(families.select("id").distinct(), "id", "left_semi"), size), "shingle-sets")
+    compared = families.select("id").distinct()
+    likely, _ = by_likelihood(texts, "id", compared)  # so that only few texts are moved
+    sets = stored(_sets(likely.join(compared, "id", "left_semi"), size), "shingle-sets")
 
     centres = families.where("id = family").select("family", F.col("n").alias("size"))
     near = families.join(centres, "family").where((F.col("id") != F.col("family")) & (100 * F.least("n", "size") >= percent * F.greatest("n", "size")))
