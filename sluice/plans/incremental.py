@@ -39,6 +39,9 @@ OUTPUTS = {"ok": "accepted", "ko": "quarantine"}
 LOADED = "loaded"
 RUN = "load_run"  # names the folders, and with them a column of what is read from them
 
+# Up to so many loaded batches go to the rows; beyond, rows and batches are shuffled.
+MAX_BROADCAST_BATCHES = 100_000
+
 
 class IncrementalLoad:
     """Load ``records`` batch by batch into ``out_dir``.
@@ -83,7 +86,7 @@ class IncrementalLoad:
         schema = schema.add(RUN, "string")
         path = f"{self.out_dir}/{name}"
         if not fs.exists(self.spark, path):
-            return self.spark.createDataFrame([], schema)
+            return self.spark.range(1).limit(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
         return self.spark.read.schema(schema).parquet(path)
 
     def loaded(self) -> DataFrame:
@@ -137,10 +140,19 @@ class IncrementalLoad:
         gone = self._stored(LOADED).alias("l").join(taken.alias("t"), same, "left_semi").select(RUN, "batch_id")
         runs = [r[RUN] for r in gone.select(RUN).distinct().collect()]
         for name in [*OUTPUTS.values(), LOADED] if runs else []:
-            held = self._stored(name).where(F.col(RUN).isin(runs))
-            held.join(gone, [RUN, "batch_id"], "left_anti").select(*held.columns).write.partitionBy(RUN).parquet(f"{folder}/left/{name}")
+            left, path = self._without(name, runs, gone), f"{folder}/left/{name}"
+            if len(runs) == 1 and not left.isEmpty():  # rows of one folder need no sorting by folder
+                left.drop(RUN).write.parquet(f"{path}/{RUN}={runs[0]}")
+            else:
+                left.write.partitionBy(RUN).parquet(path)
             for run in runs:
-                publication.replace(f"{folder}/left/{name}/{RUN}={run}", f"{self.out_dir}/{name}/{RUN}={run}")
+                publication.replace(f"{path}/{RUN}={run}", f"{self.out_dir}/{name}/{RUN}={run}")
+
+    def _without(self, name: str, runs: list[str], gone: DataFrame) -> DataFrame:
+        """What the folders of ``runs`` hold, without the batches that are gone.
+        These are at most as many as a run loads, so they go to the rows."""
+        held = self._stored(name).where(F.col(RUN).isin(runs))
+        return held.join(F.broadcast(gone), [RUN, "batch_id"], "left_anti").select(*held.columns)
 
     def run(self, max_groups: int | None = None) -> int:
         """Load until nothing is pending, or ``max_groups`` runs were made."""
@@ -154,6 +166,8 @@ class IncrementalLoad:
         """The rows of ``accepted`` or ``quarantine``: the records' columns, the
         run time and the messages, with the columns of their batch."""
         batch = self.loaded().select("batch_id", *(c for c in self.batches.columns if c != "batch_id" and c not in self.records.columns))
+        if batch.count() <= MAX_BROADCAST_BATCHES:
+            batch = F.broadcast(batch)
         return self._stored(name).drop(RUN).join(batch, "batch_id")
 
     def outcomes(self, columns: Sequence[str] = ("batch_id", "record_id", "outcome", "errors")) -> DataFrame:

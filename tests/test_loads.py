@@ -102,6 +102,17 @@ def test_folders_grow_with_the_runs_not_with_the_batches(spark, scratch):
         assert len(os.listdir(f"{scratch}/out/{name}")) == 2
 
 
+def test_folders_whose_rows_are_all_replaced_go(spark, scratch):
+    batches = spark.createDataFrame([(b, "f", T0 + dt.timedelta(days=b)) for b in range(2)], "batch_id bigint, file_path string, landed_at timestamp")
+    records = spark.createDataFrame([(b, b, 5, "HQ") for b in range(2)], "record_id bigint, batch_id bigint, age bigint, office string")
+    for part in (batches.where("batch_id = 0"), batches):
+        load = IncrementalLoad(spark, records, part, STANDARD, f"{scratch}/out", key="file_path")
+        load.run()
+    assert _state(load) == Counter([(1, 1, "ok", ())])
+    for name in ("accepted", "loaded"):
+        assert len(os.listdir(f"{scratch}/out/{name}")) == 1
+
+
 def test_stream_restart_gives_the_batch_result(spark, scratch):
     rows = [(i, i % 3, None if i % 4 == 0 else i, "" if i % 5 == 0 else "HQ") for i in range(40)]
     schema = "record_id bigint, batch_id bigint, age bigint, office string"

@@ -1,10 +1,12 @@
 """Physical plans: validation is narrow, JVM-only and pushes its filters."""
 
+import datetime as dt
 import io
 import os
 from contextlib import redirect_stdout
 
 from sluice.operators.validate import plan
+from sluice.plans.incremental import IncrementalLoad
 
 STANDARD = [{"field": "office", "validations": ["notEmpty"]}, {"field": "age", "validations": ["notNull"]}]
 
@@ -42,3 +44,24 @@ def test_window_template_is_a_pre_aggregated_join(spark, data_dir):
     text = _plan_text(out)
     assert "Window" not in text
     assert "partial_count" in text
+
+
+def test_replacing_deliveries_does_not_shuffle_the_stored_rows(spark, scratch):
+    t = dt.datetime(2026, 1, 1)
+    batches = spark.createDataFrame([(1, "a", t), (2, "b", t), (3, "a", t)], "batch_id bigint, file_path string, landed_at timestamp")
+    records = spark.createDataFrame([(b, b, "HQ") for b in (1, 2, 3)], "record_id bigint, batch_id bigint, office string")
+    rules = [{"field": "office", "validations": ["notEmpty"]}]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the list of batches were long
+    try:
+        load = IncrementalLoad(spark, records, batches.where("batch_id < 3"), rules, f"{scratch}/out", key="file_path")
+        load.run()
+        text = _plan_text(load.outcomes())
+        assert "BroadcastHashJoin" in text and "hashpartitioning" not in text
+        gone = load._stored("loaded").where("batch_id = 1").select("load_run", "batch_id")
+        left = load._without("accepted", [r["load_run"] for r in gone.collect()], gone)
+        assert [r["batch_id"] for r in left.collect()] == [2]
+        text = _plan_text(left)
+        assert "BroadcastHashJoin" in text and "hashpartitioning" not in text
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
